@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salonspark.plans import daily, monthly, presentation, rankings, summary
+from salonspark.plans import clients, daily, insights, monthly, presentation, quality, rankings, summary, trends
 from salonspark.sources.parquet import read_tables
 
 
@@ -101,3 +101,100 @@ def monthly_metrics_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_metrics_wide(spark: SparkSession, folder: str) -> DataFrame:
     return presentation.metrics_wide_form(summary.monthly_summary(read_tables(spark, folder)))
+
+
+# --- data quality ---------------------------------------------------------------------------
+
+
+def orphan_sessions_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_sessions_monthly(read_tables(spark, folder))
+
+
+def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_dimension_keys(read_tables(spark, folder))
+
+
+def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_format_profile(read_tables(spark, folder))
+
+
+def namesake_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.namesake_clients(read_tables(spark, folder))
+
+
+def price_list_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_list_anomalies(read_tables(spark, folder))
+
+
+# --- insights -------------------------------------------------------------------------------
+
+
+def weekday_load(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.weekday_load(read_tables(spark, folder))
+
+
+def visit_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.visit_size_distribution(read_tables(spark, folder))
+
+
+def procedure_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.procedure_pair_cooccurrence(read_tables(spark, folder))
+
+
+def service_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.service_mix_monthly(read_tables(spark, folder))
+
+
+def service_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.service_yield(read_tables(spark, folder))
+
+
+def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.yearly_summary(read_tables(spark, folder))
+
+
+def top_clients_by_spend(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return insights.top_clients_by_spend(read_tables(spark, folder), k)
+
+
+def busiest_days(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return insights.busiest_days(read_tables(spark, folder), k)
+
+
+def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.new_vs_returning_monthly(read_tables(spark, folder))
+
+
+def average_check_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.average_check_monthly(read_tables(spark, folder))
+
+
+# --- clients and trends ---------------------------------------------------------------------
+
+
+def client_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_lifetime_value(read_tables(spark, folder))
+
+
+def client_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_retention_cohorts(read_tables(spark, folder))
+
+
+def lapsed_regular_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.lapsed_regular_clients(read_tables(spark, folder))
+
+
+def client_visit_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_visit_intervals(read_tables(spark, folder))
+
+
+def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_running_total(read_tables(spark, folder))
+
+
+def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_month_over_month(read_tables(spark, folder))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.revenue_reconciliation(read_tables(spark, folder))
