@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salonspark.plans import clients, daily, insights, monthly, presentation, quality, rankings, summary, trends
-from salonspark.sources.parquet import read_tables
+from salonspark.plans import claims, clients, daily, insights, monthly, presentation, quality, rankings, summary, trends
+from salonspark.session import work_folder
+from salonspark.sources.parquet import read_table, read_tables
 
 
 def daily_client_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,3 +199,45 @@ def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return trends.revenue_reconciliation(read_tables(spark, folder))
+
+
+# --- booking requests -----------------------------------------------------------------------
+
+
+def claims_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claims_dedup(read_table(spark, folder, "claims"))
+
+
+def claim_outcome_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claim_outcome_monthly(read_tables(spark, folder))
+
+
+def claim_fulfilment_match(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claim_fulfilment_match(read_tables(spark, folder))
+
+
+def claim_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claim_channel_mix(read_tables(spark, folder))
+
+
+def claim_amount_parse(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Parsed amounts of every claims row; rows that cannot be read are also written to a quarantine table."""
+    parsed = claims.claim_amount_parse(read_table(spark, folder, "claims"))
+    claims.write_amount_quarantine(parsed, quarantine_path or work_folder(spark, "claim_amount_quarantine"))
+    return parsed
+
+
+def claim_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claim_lead_time(read_tables(spark, folder))
+
+
+def open_claims_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.open_claims_backlog(read_tables(spark, folder))
+
+
+def client_no_show_history(spark: SparkSession, folder: str, min_no_shows: int = 2) -> DataFrame:
+    return claims.client_no_show_history(read_tables(spark, folder), min_no_shows)
+
+
+def claims_comment_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claims_comment_terms(read_tables(spark, folder))
