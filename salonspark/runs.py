@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salonspark.plans import claims, clients, daily, insights, monthly, presentation, quality, rankings, summary, trends
+from salonspark.plans import claims, clients, daily, insights, jobs, monthly, presentation, quality, rankings, summary, trends
 from salonspark.session import work_folder
 from salonspark.sources.parquet import read_table, read_tables
 
@@ -241,3 +241,22 @@ def client_no_show_history(spark: SparkSession, folder: str, min_no_shows: int =
 
 def claims_comment_terms(spark: SparkSession, folder: str) -> DataFrame:
     return claims.claims_comment_terms(read_tables(spark, folder))
+
+
+# --- jobs that write tables -----------------------------------------------------------------
+
+
+def sessions_monthly_archive(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
+    """Archives the sessions partitioned by month key; returns rows and entry-time range per partition."""
+    target = archive_folder or work_folder(spark, "sessions_archive")
+    return jobs.sessions_monthly_archive(spark, read_table(spark, folder, "sessions"), target)
+
+
+def sessions_validation_quarantine(
+    spark: SparkSession, folder: str, clean_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Validates every session row; valid rows go to a clean table, rejected ones to a quarantine."""
+    clean = clean_path or work_folder(spark, "sessions_clean")
+    quarantine = quarantine_path or work_folder(spark, "sessions_quarantine")
+    jobs.write_validated_sessions(jobs.validate_sessions(read_tables(spark, folder, with_claims=False)), clean, quarantine)
+    return jobs.read_validated_sessions(spark, quarantine)
