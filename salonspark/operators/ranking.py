@@ -42,16 +42,16 @@ def sorted_text_list(column: str, separator: str = ", ") -> Column:
 
 
 def first_in_order(value: Column, order: Sequence[Column]) -> Column:
-    """Aggregate: `value` of the row that comes first in `order` (nulls first in each key).
-
-    Rows where `value` should not take part must be nulled by the caller with `F.when`, since
-    the whole struct is then null and skipped.  `order` may be made of any orderable columns.
+    """Aggregate: the non-null `value` of the row that comes first in `order` (nulls first in each
+    key); rows with a null `value` take no part.  `order` may be made of any orderable columns.
     """
-    return F.min(F.struct(F.struct(*order).alias("o"), value.alias("v"))).getField("v")
+    entry = F.struct(F.struct(*order).alias("o"), value.alias("v"))
+    return F.min(F.when(value.isNotNull(), entry)).getField("v")
 
 
 def last_in_order(value: Column, order: Sequence[Column]) -> Column:
-    """Aggregate: `value` of the row that comes last in `order` (nulls first in each key)."""
+    """Aggregate: `value` of the row that comes last in `order` (nulls first in each key), even when
+    that value is null."""
     return F.max(F.struct(F.struct(*order).alias("o"), value.alias("v"))).getField("v")
 
 

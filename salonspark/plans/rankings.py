@@ -19,11 +19,15 @@ from salonspark.tables import SalonTables
 
 # --- price-list entries ---------------------------------------------------------------------
 
-_PROCEDURE_TIEBREAK = [F.col("procedure_id").asc_nulls_first(), F.col("type_procedure").asc_nulls_first()]
-PROCEDURE_ORDER = {
-    "count": [F.col("procedure_count").desc_nulls_last(), *_PROCEDURE_TIEBREAK],
-    "revenue": [F.col("revenue").desc_nulls_last(), *_PROCEDURE_TIEBREAK],
-}
+def procedure_order(by: str) -> list:
+    """Ranking order of price-list entries within a month: by count or revenue (descending, nulls
+    last), then lowest procedure_id, then smallest label (null first)."""
+    score = "procedure_count" if by == "count" else "revenue"
+    return [
+        F.col(score).desc_nulls_last(),
+        F.col("procedure_id").asc_nulls_first(),
+        F.col("type_procedure").asc_nulls_first(),
+    ]
 
 
 def procedure_month_stats(t: SalonTables) -> DataFrame:
@@ -47,7 +51,7 @@ def _procedure_output(df: DataFrame) -> DataFrame:
 
 def top_procedure_monthly(t: SalonTables, by: str = "count") -> DataFrame:
     """The price-list entry of each month with the highest count (`by='count'`) or revenue."""
-    winners = top_one(procedure_month_stats(t), ["month_year"], PROCEDURE_ORDER[by])
+    winners = top_one(procedure_month_stats(t), ["month_year"], procedure_order(by))
     return _procedure_output(winners).orderBy(F.col("month_year").asc_nulls_first())
 
 
@@ -59,8 +63,8 @@ def top_procedure_by_revenue(t: SalonTables) -> DataFrame:
 def procedure_month_ranking(t: SalonTables) -> DataFrame:
     """Every price-list entry of every month with its count, revenue and unique ranks by both."""
     stats = procedure_month_stats(t)
-    ranked = positions(stats, ["month_year"], PROCEDURE_ORDER["count"], "rank_by_count")
-    ranked = positions(ranked, ["month_year"], PROCEDURE_ORDER["revenue"], "rank_by_revenue")
+    ranked = positions(stats, ["month_year"], procedure_order("count"), "rank_by_count")
+    ranked = positions(ranked, ["month_year"], procedure_order("revenue"), "rank_by_revenue")
     return ranked.select(
         "month_year",
         "procedure_id",
@@ -86,7 +90,8 @@ def popular_procedure_type(t: SalonTables) -> DataFrame:
 
 # --- client cards ---------------------------------------------------------------------------
 
-_CLIENT_TIEBREAK = [F.col("client_id").asc_nulls_first(), F.col("client_name").asc_nulls_first()]
+def _client_tiebreak() -> list:
+    return [F.col("client_id").asc_nulls_first(), F.col("client_name").asc_nulls_first()]
 
 
 def client_month_activity(t: SalonTables) -> DataFrame:
@@ -120,7 +125,7 @@ def client_month_activity_report(t: SalonTables) -> DataFrame:
 def top_client_monthly(t: SalonTables, by: str = "visits") -> DataFrame:
     """The client card of each month with the most visit days (`by='visits'`) or the highest spend."""
     score = "visit_days" if by == "visits" else "spent"
-    order = [F.col(score).desc_nulls_last(), *_CLIENT_TIEBREAK]
+    order = [F.col(score).desc_nulls_last(), *_client_tiebreak()]
     winners = top_one(client_month_activity(t), ["month_year"], order)
     return winners.select(
         "month_year",
