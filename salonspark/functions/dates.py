@@ -76,3 +76,22 @@ def month_sort_keys(month: Column | str, chronological: bool = False) -> list[Co
 def month_order(month: Column | str, chronological: bool = False) -> list[Column]:
     """Sort orders for `orderBy` giving the month order of `month_sort_keys`."""
     return [k.asc_nulls_first() for k in month_sort_keys(month, chronological)]
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the TIMESTAMP instant with the same reading in UTC.
+
+    Event-time watermarks and windows need TIMESTAMP; this mapping does not depend on the session
+    time zone, so hourly windows align with the wall-clock hours of the entries.
+    """
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(ts)))
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """The inverse of `wall_clock_instant`: a TIMESTAMP back to its UTC reading as TIMESTAMP_NTZ."""
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)

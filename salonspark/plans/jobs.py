@@ -220,8 +220,17 @@ def reason_counts(labelled: DataFrame) -> DataFrame:
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per session_id: greatest recorded_at, then greatest procedure_id (nulls lowest)."""
-    order = [F.col("recorded_at").desc_nulls_last(), F.col("procedure_id").desc_nulls_last()]
+    """One row per session_id: greatest recorded_at, then greatest procedure_id (nulls lowest).
+
+    Rows still tied differ only in date or client; the greatest date text, then client id (nulls
+    lowest) wins, so the choice never depends on the order batches arrive in.
+    """
+    order = [
+        F.col("recorded_at").desc_nulls_last(),
+        F.col("procedure_id").desc_nulls_last(),
+        F.col("date").desc_nulls_last(),
+        F.col("client_id").desc_nulls_last(),
+    ]
     w = Window.partitionBy("session_id").orderBy(*order)
     return rows.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == 1).drop("_pos")
 
@@ -341,3 +350,12 @@ def refresh_with_batch(
     append_to_month_store(batch, store, batch_id)
     refresh_summary_months(spark, store, procedures, clients, summary_path, months)
     return months
+
+
+def merge_batches(spark: SparkSession, batches, table_root: str, reject_path: str) -> DataFrame:
+    """Merges batches one at a time into a keyed sessions table kept as numbered versions under
+    `table_root` (each merge writes the next version); returns the last version."""
+    current = None
+    for number, batch in enumerate(batches, start=1):
+        current = merge_sessions_batch(spark, current, batch, f"{table_root}/v{number:06d}", reject_path)
+    return current
