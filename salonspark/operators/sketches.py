@@ -1,0 +1,71 @@
+"""Bounded-memory frequency sketches.
+
+Misra-Gries summaries find heavy hitters in one pass with k counters.  Each Spark partition builds
+its own summary (pandas inside the task, Arrow batches in and out), and summaries are merged by
+adding counters with a distributed aggregation.  A partition summary undercounts an item by at
+most n_partition / (k + 1), so the merged estimate undercounts by at most N / (k + 1) and never
+overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item long, count long, is_total boolean"
+
+
+def misra_gries_partitions(column: str, k: int):
+    """A `mapInPandas` function emitting each partition's summary of `column` (non-null values)
+    as (item, count) rows, plus one row with the partition's number of non-null values.
+
+    The function and its helper are self-contained (only pandas), so Spark ships them to Python
+    workers by value.
+    """
+
+    def reduce_counters(counters: dict) -> dict:
+        # Keep at most k counters: subtract the (k+1)-th largest count from all, drop the rest.
+        if len(counters) <= k:
+            return counters
+        cut = sorted(counters.values(), reverse=True)[k]
+        return {item: c - cut for item, c in counters.items() if c > cut}
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        total = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            total += len(values)
+            for item, c in values.astype("int64").value_counts().items():
+                counters[item] = counters.get(item, 0) + int(c)
+            counters = reduce_counters(counters)
+        items = list(counters.items())
+        yield pd.DataFrame(
+            {
+                "item": [i for i, _ in items] + [None],
+                "count": [c for _, c in items] + [total],
+                "is_total": [False] * len(items) + [True],
+            }
+        ).astype({"item": "Int64", "count": "int64"})
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = 2000) -> DataFrame:
+    """Values of `column` whose share of non-null rows is at least `min_share`, with estimated counts.
+
+    Every value at or above `min_share` is reported; a value is reported only when its estimate
+    reaches `min_share - 1 / (k + 1)`, so nothing below that true share appears.  Estimates are
+    lower bounds within N / (k + 1) of the true count.  Returns (item, approx_count, share).
+    """
+    summaries = df.select(column).mapInPandas(misra_gries_partitions(column, k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("is_total", "item").agg(F.sum("count").alias("approx_count"))
+    total = merged.filter(F.col("is_total")).agg(F.sum("approx_count")).scalar()
+    threshold = (F.lit(min_share) - F.lit(1.0 / (k + 1))) * total
+    return (
+        merged.filter(~F.col("is_total") & (F.col("approx_count") >= threshold))
+        .select("item", "approx_count", (F.col("approx_count") / total).alias("share"))
+    )

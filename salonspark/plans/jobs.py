@@ -277,6 +277,7 @@ def append_to_month_store(batch: DataFrame, store: str, batch_id: int) -> None:
     rows = batch.select(*SESSIONS_SCHEMA.names).withColumn("month_year", month_key("date"))
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .repartition("month_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_year", "batch_id")
@@ -320,6 +321,7 @@ def refresh_summary_months(
     rows = summary.monthly_summary(SalonTables(sessions, procedures, clients))
     (
         rows.withColumn("month_partition", F.col("month_year"))
+        .repartition("month_partition")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_partition")

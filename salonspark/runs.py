@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salonspark.plans import claims, clients, daily, insights, jobs, monthly, presentation, quality, rankings, summary, trends
+from salonspark.plans import approx, claims, clients, daily, insights, jobs, monthly, presentation, quality, rankings, summary, trends
 from salonspark.session import work_folder
 from salonspark.sources.parquet import read_table, read_tables
 
@@ -260,3 +260,18 @@ def sessions_validation_quarantine(
     quarantine = quarantine_path or work_folder(spark, "sessions_quarantine")
     jobs.write_validated_sessions(jobs.validate_sessions(read_tables(spark, folder, with_claims=False)), clean, quarantine)
     return jobs.read_validated_sessions(spark, quarantine)
+
+
+# --- approximate reports --------------------------------------------------------------------
+
+
+def approx_unique_clients_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_clients_monthly(read_tables(spark, folder))
+
+
+def approx_top_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_procedures(read_tables(spark, folder))
+
+
+def approx_daily_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_revenue_quantiles(read_tables(spark, folder))
