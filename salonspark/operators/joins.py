@@ -9,6 +9,8 @@ join into a broadcast at run time when the shuffled side proves small, and split
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ from pyspark.sql import functions as F
 PRICE_LIST_BROADCAST_ROWS = 1_000_000
 
 
+# Row counts of dimension DataFrames already checked, kept as long as the DataFrame object lives,
+# so the several joins of one report count the price list once.
+_CHECKED_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def checked_row_count(df: DataFrame) -> int:
+    """The row count of a (dimension) DataFrame, counted once per DataFrame object."""
+    if df not in _CHECKED_ROWS:
+        _CHECKED_ROWS[df] = df.count()
+    return _CHECKED_ROWS[df]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """`df` marked for broadcast when it holds at most `max_rows` rows, else unchanged.
 
@@ -24,7 +38,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if checked_row_count(df) <= max_rows else df
 
 
 def priced_rows(
@@ -35,7 +49,9 @@ def priced_rows(
 ) -> DataFrame:
     """Sessions inner-joined to the price list on procedure_id, adding the given price-list columns."""
     price_list = procedures.select("procedure_id", *columns)
-    return sessions.join(bounded_broadcast(price_list, max_broadcast_rows), "procedure_id", "inner")
+    if procedures.isStreaming or checked_row_count(procedures) > max_broadcast_rows:
+        return sessions.join(price_list, "procedure_id", "inner")
+    return sessions.join(F.broadcast(price_list), "procedure_id", "inner")
 
 
 def with_client_names(rows: DataFrame, clients: DataFrame) -> DataFrame:

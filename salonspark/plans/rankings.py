@@ -167,27 +167,52 @@ def monthly_top_client_names(t: SalonTables) -> DataFrame:
     )
 
 
-def _tied_names(stats: DataFrame, score: str, list_name: str, max_name: str) -> DataFrame:
-    leaders = top_ties(stats, ["month_year"], score)
-    return leaders.groupBy("month_year").agg(
-        sorted_text_list("client_name").alias(list_name),
-        F.max(score).alias(max_name),
+def tied_name_lists(stats: DataFrame) -> DataFrame:
+    """Both tie-aware leader lists of every month from one pass over the name statistics.
+
+    The highest procedure count and visit-day count of each month come from a partial aggregate
+    (one row per month), joined back null-safely; only rows tied at either maximum reach the final
+    grouping, where each list keeps its own winners in ascending name order.
+    """
+    maxes = stats.groupBy(F.col("month_year").alias("max_month")).agg(
+        F.max("procedure_count").alias("max_procedure_count"),
+        F.max("visit_days").alias("max_visit_days"),
+    )
+    joined = stats.join(maxes, stats["month_year"].eqNullSafe(maxes["max_month"]), "inner")
+    by_procs = F.col("procedure_count") == F.col("max_procedure_count")
+    by_days = F.col("visit_days") == F.col("max_visit_days")
+    winners = joined.filter(by_procs | by_days).select(
+        "month_year",
+        "max_procedure_count",
+        "max_visit_days",
+        F.when(by_procs, F.col("client_name")).alias("procedures_leader"),
+        F.when(by_days, F.col("client_name")).alias("days_leader"),
+    )
+    return winners.groupBy("month_year").agg(
+        sorted_text_list("procedures_leader").alias("top_clients_by_procedures"),
+        F.max("max_procedure_count").alias("max_procedure_count"),
+        sorted_text_list("days_leader").alias("top_clients_by_days"),
+        F.max("max_visit_days").alias("max_visit_days"),
     )
 
 
 def top_clients_by_procedures(t: SalonTables, stats: DataFrame | None = None) -> DataFrame:
     """Every client name tied for the most procedures in each month, as one sorted list."""
     stats = stats if stats is not None else name_month_stats(t)
-    return _tied_names(stats, "procedure_count", "top_clients_by_procedures", "max_procedure_count").orderBy(
-        F.col("month_year").asc_nulls_first()
+    return (
+        tied_name_lists(stats)
+        .select("month_year", "top_clients_by_procedures", "max_procedure_count")
+        .orderBy(F.col("month_year").asc_nulls_first())
     )
 
 
 def top_clients_by_days(t: SalonTables, stats: DataFrame | None = None) -> DataFrame:
     """Every client name tied for the most visit days in each month, as one sorted list."""
     stats = stats if stats is not None else name_month_stats(t)
-    return _tied_names(stats, "visit_days", "top_clients_by_days", "max_visit_days").orderBy(
-        F.col("month_year").asc_nulls_first()
+    return (
+        tied_name_lists(stats)
+        .select("month_year", "top_clients_by_days", "max_visit_days")
+        .orderBy(F.col("month_year").asc_nulls_first())
     )
 
 
