@@ -7,7 +7,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salonspark.plans import approx, claims, clients, daily, insights, jobs, monthly, presentation, quality, rankings, summary, trends
+from salonspark.plans import (
+    approx,
+    claims,
+    clients,
+    daily,
+    insights,
+    jobs,
+    models,
+    monthly,
+    presentation,
+    quality,
+    rankings,
+    sql,
+    summary,
+    trends,
+)
 from salonspark.session import work_folder
 from salonspark.sources.parquet import read_table, read_tables
 
@@ -275,3 +290,23 @@ def approx_top_procedures(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_daily_revenue_quantiles(read_tables(spark, folder))
+
+
+# --- user SQL and models --------------------------------------------------------------------
+
+
+def sql_over_tables(spark: SparkSession, folder: str, statement: str | None = None) -> DataFrame:
+    """A user's SQL over the tables of `folder`; by default the original monthly analysis statement."""
+    return sql.sql_over_tables(spark, read_tables(spark, folder), statement or sql.MONTHLY_ANALYSIS_STATEMENT)
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    return models.monthly_revenue_forecast(read_tables(spark, folder), horizon)
+
+
+def client_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    return models.client_segments(read_tables(spark, folder), k)
+
+
+def no_show_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.no_show_risk(read_tables(spark, folder))

@@ -251,3 +251,73 @@ def stream_claim_outcomes(
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, trigger_once, wait)
+
+
+# ---------------------------------------------------------------------------------------------
+# Daily revenue by visit day with a lateness cut-off
+
+VISIT_DAY_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("procedures", T.LongType()),
+        T.StructField("unique_clients", T.LongType()),
+    ]
+)
+
+
+def visit_day_revenue(rows: DataFrame, procedures: DataFrame, allowance: str | None) -> DataFrame:
+    """Revenue, procedures and distinct clients per visit day (date text read strictly).
+
+    On a stream, the visit day is the event time: a day is closed once visit days `allowance`
+    past it have been seen, and rows for a closed day are dropped.  `allowance=None` computes the
+    same figures over a table.
+    """
+    from salonspark.functions.dates import strict_day
+    from salonspark.operators.joins import priced_rows
+
+    priced = priced_rows(rows.select("session_id", "client_id", "procedure_id", "date"), procedures, ("price",))
+    dated = priced.withColumn("day", strict_day("date")).filter(F.col("day").isNotNull())
+    timed = dated.withColumn("event_time", wall_clock_instant(F.col("day").cast("timestamp_ntz")))
+    if allowance is not None:
+        timed = timed.withWatermark("event_time", allowance)
+    per_client = timed.groupBy(F.window("event_time", "1 day").alias("d"), "client_id").agg(
+        F.sum("price").alias("revenue"), F.count("session_id").alias("procedures")
+    )
+    per_day = per_client.groupBy("d").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("procedures").alias("procedures"),
+        F.count("client_id").alias("unique_clients"),
+    )
+    return per_day.select(
+        F.to_date(instant_wall_clock(F.col("d.start"))).alias("day"),
+        F.col("revenue").cast("double").alias("revenue"),
+        F.col("procedures").cast("bigint").alias("procedures"),
+        "unique_clients",
+    )
+
+
+def stream_visit_day_revenue(
+    sessions: DataFrame,
+    procedures: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    allowance: str = "30 days",
+    trigger_once: bool = True,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Appends each visit day's revenue once the day is closed; entries later than the allowance are
+    dropped.  The file sink commits each batch exactly once."""
+    writer = (
+        visit_day_revenue(sessions, procedures, allowance)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", sink_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _run(writer, trigger_once, wait)
+
+
+def read_visit_day_result(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The closed visit days written by the stream."""
+    return spark.read.schema(VISIT_DAY_SCHEMA).parquet(sink_path).orderBy("day")
