@@ -133,6 +133,73 @@ def price_list_anomalies(t: SalonTables) -> DataFrame:
     )
 
 
+SESSION_COLUMNS = ["session_id", "client_id", "procedure_id", "date", "recorded_at"]
+
+
+def session_exact_copies(t: SalonTables) -> DataFrame:
+    """Groups of session rows equal in all five columns (nulls equal), with the group's row count.
+
+    One hash aggregation on the whole row; partial counts are combined map-side, so a row copied
+    millions of times shuffles one partial count per task, not its copies.
+    """
+    return (
+        t.sessions.groupBy(*SESSION_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") >= 2)
+        .orderBy(*SESSION_COLUMNS)
+    )
+
+
+def session_corrections(t: SalonTables) -> DataFrame:
+    """Session ids entered with two or more different contents: the first and the latest version.
+
+    Exact copies are removed first; then one aggregation per session_id keeps the count of
+    versions, the first and last entry times and the procedure of the first and last version.
+    At equal entry time the greatest procedure_id wins (nulls lowest): `bitwise_not` reverses the
+    id order exactly for the minimum side.  Both steps aggregate partially before shuffling.
+    """
+    versions = t.sessions.filter(F.col("session_id").isNotNull()).select(*SESSION_COLUMNS).distinct()
+    proc = F.col("procedure_id")
+    first_key = F.struct(F.col("recorded_at"), proc.isNull(), F.bitwise_not(proc))
+    last_key = F.struct(F.col("recorded_at"), proc.isNotNull(), proc)
+    return (
+        versions.groupBy("session_id")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min("recorded_at").alias("first_recorded_at"),
+            F.max("recorded_at").alias("last_recorded_at"),
+            F.min_by(proc, first_key).alias("first_procedure_id"),
+            F.max_by(proc, last_key).alias("last_procedure_id"),
+        )
+        .filter(F.col("versions") >= 2)
+        .orderBy("session_id")
+    )
+
+
+def late_entries_monthly(t: SalonTables) -> DataFrame:
+    """Per visit month, session rows by how many days after the visit day they were entered.
+
+    Only rows whose date reads strictly as a calendar day count (copies included).  days_late is
+    the calendar-day distance from the visit day to the entry date; a month can be closed once
+    its late rows have stopped arriving.
+    """
+    rows = t.sessions.select(strict_day("date").alias("day"), "recorded_at").filter(F.col("day").isNotNull())
+    late = F.datediff(F.to_date("recorded_at"), F.col("day"))
+    rows = rows.select(F.date_format("day", "yyyy-MM").alias("visit_month"), late.alias("days_late"))
+    d = F.col("days_late")
+    return (
+        rows.groupBy("visit_month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(d <= 0).alias("on_time"),
+            F.count_if(d.between(1, 30)).alias("late_1_30"),
+            F.count_if(d > 30).alias("late_over_30"),
+            F.max(d).alias("max_days_late"),
+        )
+        .orderBy("visit_month")
+    )
+
+
 ORPHAN_SESSIONS_MONTHLY_SQL = """
 SELECT substr(s.date, 4, 7) AS month_year,
        COUNT(*)::BIGINT AS sessions_rows,
@@ -166,3 +233,46 @@ SELECT client_name, COUNT(DISTINCT client_id)::BIGINT AS cards
 FROM client_cards WHERE client_name IS NOT NULL
 GROUP BY client_name HAVING COUNT(DISTINCT client_id) >= 2
 """
+
+SESSION_EXACT_COPIES_SQL = """
+SELECT session_id, client_id, procedure_id, date, recorded_at, COUNT(*)::BIGINT AS copies
+FROM sessions
+GROUP BY session_id, client_id, procedure_id, date, recorded_at
+HAVING COUNT(*) >= 2
+"""
+
+SESSION_CORRECTIONS_SQL = """
+WITH versions AS (
+  SELECT DISTINCT session_id, client_id, procedure_id, date, recorded_at FROM sessions WHERE session_id IS NOT NULL
+), ranked AS (
+  SELECT *,
+         ROW_NUMBER() OVER (PARTITION BY session_id ORDER BY recorded_at ASC, procedure_id DESC NULLS LAST) AS first_rank,
+         ROW_NUMBER() OVER (PARTITION BY session_id ORDER BY recorded_at DESC, procedure_id DESC NULLS LAST) AS last_rank
+  FROM versions
+)
+SELECT session_id, COUNT(*)::BIGINT AS versions,
+       MIN(recorded_at) AS first_recorded_at, MAX(recorded_at) AS last_recorded_at,
+       MAX(procedure_id) FILTER (WHERE first_rank = 1) AS first_procedure_id,
+       MAX(procedure_id) FILTER (WHERE last_rank = 1) AS last_procedure_id
+FROM ranked
+GROUP BY session_id
+HAVING COUNT(*) >= 2
+"""
+
+LATE_ENTRIES_MONTHLY_SQL = """
+WITH days AS (
+  SELECT CASE WHEN regexp_full_match(date, '\\d{2}\\.\\d{2}\\.\\d{4}') THEN try_strptime(date, '%d.%m.%Y')::DATE END AS day,
+         recorded_at
+  FROM sessions
+), late AS (
+  SELECT strftime(day, '%Y-%m') AS visit_month, date_diff('day', day, recorded_at::DATE)::INTEGER AS days_late
+  FROM days WHERE day IS NOT NULL
+)
+SELECT visit_month, COUNT(*)::BIGINT AS rows,
+       COUNT(*) FILTER (WHERE days_late <= 0)::BIGINT AS on_time,
+       COUNT(*) FILTER (WHERE days_late BETWEEN 1 AND 30)::BIGINT AS late_1_30,
+       COUNT(*) FILTER (WHERE days_late > 30)::BIGINT AS late_over_30,
+       MAX(days_late) AS max_days_late
+FROM late
+GROUP BY visit_month
+"""

@@ -126,6 +126,18 @@ def orphan_sessions_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_sessions_monthly(read_tables(spark, folder))
 
 
+def session_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.session_exact_copies(read_tables(spark, folder))
+
+
+def session_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.session_corrections(read_tables(spark, folder))
+
+
+def late_entries_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_entries_monthly(read_tables(spark, folder))
+
+
 def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_dimension_keys(read_tables(spark, folder))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from salonspark.plans import claims, clients, daily, insights, monthly, quality, rankings, summary, trends
 from salonspark.sources.parquet import read_table, read_tables
+from salonspark.tables import SESSIONS_SCHEMA
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,6 +30,9 @@ CASES = [
     (quality.orphan_sessions_monthly, quality.ORPHAN_SESSIONS_MONTHLY_SQL),
     (quality.duplicate_dimension_keys, quality.DUPLICATE_DIMENSION_KEYS_SQL),
     (quality.namesake_clients, quality.NAMESAKE_CLIENTS_SQL),
+    (quality.session_exact_copies, quality.SESSION_EXACT_COPIES_SQL),
+    (quality.session_corrections, quality.SESSION_CORRECTIONS_SQL),
+    (quality.late_entries_monthly, quality.LATE_ENTRIES_MONTHLY_SQL),
     (insights.weekday_load, insights.WEEKDAY_LOAD_SQL),
     (insights.visit_size_distribution, insights.VISIT_SIZE_DISTRIBUTION_SQL),
     (insights.procedure_pair_cooccurrence, insights.PROCEDURE_PAIR_COOCCURRENCE_SQL),
@@ -75,3 +81,29 @@ def test_head_previews_keep_report_order(spark, odd):
     assert_same_rows(
         daily.daily_client_revenue_head(t, 10), odd, daily.DAILY_CLIENT_REVENUE_HEAD10_SQL, ordered=True
     )
+
+
+def test_exact_copies_law(spark, odd):
+    t = read_tables(spark, odd)
+    copies = quality.session_exact_copies(t)
+    surplus = copies.selectExpr("COALESCE(SUM(copies - 1), 0) AS s").first().s
+    assert t.sessions.count() - surplus == t.sessions.distinct().count()
+
+
+def test_corrections_pick_latest_version_at_tied_times(spark, odd):
+    t = read_tables(spark, odd)
+    # Made-up rows: session 1 has two versions entered at the same time, one without a procedure.
+    rows = [
+        (1, 5, None, "01.02.2024", dt.datetime(2024, 2, 1, 10)),
+        (1, 5, 7, "01.02.2024", dt.datetime(2024, 2, 1, 10)),
+        (1, 5, 3, "02.02.2024", dt.datetime(2024, 2, 3, 9)),
+        (1, 5, 3, "02.02.2024", dt.datetime(2024, 2, 3, 9)),
+        (2, 6, 4, "05.02.2024", dt.datetime(2024, 2, 5, 9)),
+        (2, 6, 4, "05.02.2024", dt.datetime(2024, 2, 5, 9)),
+        (None, 6, 4, "05.02.2024", dt.datetime(2024, 2, 5, 9)),
+        (None, 6, 5, "05.02.2024", dt.datetime(2024, 2, 5, 9)),
+    ]
+    got = quality.session_corrections(t.with_sessions(spark.createDataFrame(rows, SESSIONS_SCHEMA))).collect()
+    assert [tuple(r) for r in got] == [
+        (1, 3, dt.datetime(2024, 2, 1, 10), dt.datetime(2024, 2, 3, 9), 7, 3)
+    ]
