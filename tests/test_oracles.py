@@ -56,6 +56,7 @@ CASES = [
     (claims.claim_lead_time, claims.CLAIM_LEAD_TIME_SQL),
     (claims.open_claims_backlog, claims.OPEN_CLAIMS_BACKLOG_SQL),
     (claims.client_no_show_history, claims.CLIENT_NO_SHOW_HISTORY_SQL),
+    (claims.claims_comment_terms, claims.CLAIMS_COMMENT_TERMS_SQL),
 ]
 
 
