@@ -110,6 +110,33 @@ def client_visit_intervals(t: SalonTables) -> DataFrame:
     )
 
 
+def client_favourite_service(t: SalonTables) -> DataFrame:
+    """Each client id's most-taken service label, for personal offers.
+
+    Per client id among priced rows with a label: the label with the most procedures (ties to the
+    smallest label text), its procedures, all of the client's labelled procedures and the share.
+    Rows are counted per (client, label) first and the winner is then picked by an ordinary
+    aggregate (smallest of (-count, label)), so even a client holding a large part of all rows
+    reaches the final grouping as partial results of at most one row per label and task.
+    """
+    sessions = t.sessions.select("session_id", "client_id", "procedure_id")
+    rows = priced_rows(sessions, t.procedures, ("type_procedure",)).filter(
+        F.col("client_id").isNotNull() & F.col("type_procedure").isNotNull()
+    )
+    per_label = rows.groupBy("client_id", "type_procedure").agg(F.count("session_id").alias("n"))
+    best = per_label.groupBy("client_id").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("type_procedure").alias("label"))).alias("best"),
+        F.sum("n").alias("procedures"),
+    )
+    return best.select(
+        "client_id",
+        F.col("best.label").alias("favourite_service"),
+        (-F.col("best.neg_n")).alias("favourite_procedures"),
+        "procedures",
+        F.try_divide(-F.col("best.neg_n"), F.col("procedures")).cast("double").alias("favourite_share"),
+    )
+
+
 _STRICT_DAY_SQL = (
     "CASE WHEN regexp_full_match(s.date, '\\d{2}\\.\\d{2}\\.\\d{4}') THEN try_strptime(s.date, '%d.%m.%Y')::DATE END"
 )
@@ -157,3 +184,20 @@ SELECT client_id, COUNT(*)::BIGINT AS visit_days,
        MAX(gap)::INTEGER AS max_gap_days
 FROM gaps GROUP BY client_id HAVING COUNT(*) >= 2
 """
+
+CLIENT_FAVOURITE_SERVICE_SQL = """
+WITH per_label AS (
+  SELECT s.client_id, p.type_procedure, COUNT(s.session_id) AS n
+  FROM sessions s JOIN procedures p ON s.procedure_id = p.procedure_id
+  WHERE s.client_id IS NOT NULL AND p.type_procedure IS NOT NULL
+  GROUP BY s.client_id, p.type_procedure
+),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY n DESC, type_procedure) AS pos,
+         SUM(n) OVER (PARTITION BY client_id) AS total
+  FROM per_label
+)
+SELECT client_id, type_procedure AS favourite_service, n AS favourite_procedures,
+       total::BIGINT AS procedures, CASE WHEN total = 0 THEN NULL ELSE n / total END::DOUBLE AS favourite_share
+FROM ranked WHERE pos = 1
+"""

@@ -216,6 +216,10 @@ def client_visit_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return clients.client_visit_intervals(read_tables(spark, folder))
 
 
+def client_favourite_service(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_favourite_service(read_tables(spark, folder))
+
+
 def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
     return trends.revenue_running_total(read_tables(spark, folder))
 

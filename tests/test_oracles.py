@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import pytest
 
 from salonspark.plans import claims, clients, daily, insights, monthly, quality, rankings, summary, trends
 from salonspark.sources.parquet import read_table, read_tables
-from salonspark.tables import SESSIONS_SCHEMA
+from salonspark.tables import SESSIONS_SCHEMA, SalonTables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -47,6 +48,7 @@ CASES = [
     (clients.client_retention_cohorts, clients.CLIENT_RETENTION_COHORTS_SQL),
     (clients.lapsed_regular_clients, clients.LAPSED_REGULAR_CLIENTS_SQL),
     (clients.client_visit_intervals, clients.CLIENT_VISIT_INTERVALS_SQL),
+    (clients.client_favourite_service, clients.CLIENT_FAVOURITE_SERVICE_SQL),
     (trends.revenue_running_total, trends.REVENUE_RUNNING_TOTAL_SQL),
     (trends.revenue_month_over_month, trends.REVENUE_MONTH_OVER_MONTH_SQL),
     (trends.revenue_reconciliation, trends.REVENUE_RECONCILIATION_SQL),
@@ -108,3 +110,25 @@ def test_corrections_pick_latest_version_at_tied_times(spark, odd):
     assert [tuple(r) for r in got] == [
         (1, 3, dt.datetime(2024, 2, 1, 10), dt.datetime(2024, 2, 3, 9), 7, 3)
     ]
+
+
+def test_favourite_service_ties_and_uncounted_rows(spark, odd):
+    t = read_tables(spark, odd)
+    procedures = spark.createDataFrame(
+        [(i, label, decimal.Decimal("100.00"), 30) for i, label in [(1, "B"), (2, "A"), (3, "C"), (4, None)]],
+        "procedure_id bigint, type_procedure string, price decimal(18,2), duration bigint",
+    )
+    # Made-up rows: client 7 takes B and A twice each (tie to "A"); client 8's only C row has no
+    # session id, so C counts zero procedures; unlabelled and client-less rows are left out.
+    rows = [
+        (1, 7, 1, "01.02.2024", dt.datetime(2024, 2, 1, 10)),
+        (2, 7, 1, "02.02.2024", dt.datetime(2024, 2, 2, 10)),
+        (3, 7, 2, "03.02.2024", dt.datetime(2024, 2, 3, 10)),
+        (4, 7, 2, "03.02.2024", dt.datetime(2024, 2, 3, 10)),
+        (5, 7, 4, "03.02.2024", dt.datetime(2024, 2, 3, 10)),
+        (None, 8, 3, "04.02.2024", dt.datetime(2024, 2, 4, 10)),
+        (6, None, 3, "04.02.2024", dt.datetime(2024, 2, 4, 10)),
+    ]
+    t = SalonTables(spark.createDataFrame(rows, SESSIONS_SCHEMA), procedures, t.clients)
+    got = sorted(tuple(r) for r in clients.client_favourite_service(t).collect())
+    assert got == [(7, "A", 2, 4, 0.5), (8, "C", 0, 0, None)]
