@@ -137,6 +137,34 @@ def client_favourite_service(t: SalonTables) -> DataFrame:
     )
 
 
+def acquisition_services(t: SalonTables) -> DataFrame:
+    """Which service labels bring new clients: per label, the client ids whose first visit day held it.
+
+    A client's first visit day is the earliest strictly read day among their priced rows; its labels
+    are the distinct non-null labels of that day's priced rows, so a first visit with two services
+    counts for both.  The share divides by every client id that has a first visit day.  Rows are
+    reduced to distinct (client, day, label) before the per-client window, so even a client holding
+    a large part of all rows reaches it as at most one row per day and label.
+    """
+    sessions = t.sessions.select("client_id", "procedure_id", "date")
+    rows = priced_rows(sessions, t.procedures, ("type_procedure",))
+    days = (
+        rows.select("client_id", strict_day("date").alias("day"), "type_procedure")
+        .filter(F.col("client_id").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    first_day = F.min("day").over(Window.partitionBy("client_id"))
+    firsts = days.withColumn("first_day", first_day).filter(F.col("day") == F.col("first_day"))
+    new_clients = days.select("client_id").distinct().count()
+    return (
+        firsts.filter(F.col("type_procedure").isNotNull())
+        .groupBy("type_procedure")
+        .agg(F.count(F.lit(1)).alias("new_clients"))
+        .withColumn("new_clients_share", F.try_divide(F.col("new_clients"), F.lit(new_clients)).cast("double"))
+        .orderBy(F.col("new_clients").desc(), "type_procedure")
+    )
+
+
 _STRICT_DAY_SQL = (
     "CASE WHEN regexp_full_match(s.date, '\\d{2}\\.\\d{2}\\.\\d{4}') THEN try_strptime(s.date, '%d.%m.%Y')::DATE END"
 )
@@ -201,3 +229,17 @@ SELECT client_id, type_procedure AS favourite_service, n AS favourite_procedures
        total::BIGINT AS procedures, CASE WHEN total = 0 THEN NULL ELSE n / total END::DOUBLE AS favourite_share
 FROM ranked WHERE pos = 1
 """
+
+ACQUISITION_SERVICES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT s.client_id, {_STRICT_DAY_SQL} AS day, p.type_procedure
+  FROM sessions s JOIN procedures p ON s.procedure_id = p.procedure_id
+  WHERE s.client_id IS NOT NULL AND {_STRICT_DAY_SQL} IS NOT NULL
+),
+f AS (SELECT client_id, MIN(day) AS first_day FROM d GROUP BY client_id)
+SELECT d.type_procedure, COUNT(DISTINCT d.client_id)::BIGINT AS new_clients,
+       (COUNT(DISTINCT d.client_id) / (SELECT COUNT(*) FROM f))::DOUBLE AS new_clients_share
+FROM d JOIN f ON d.client_id = f.client_id AND d.day = f.first_day
+WHERE d.type_procedure IS NOT NULL
+GROUP BY d.type_procedure
+"""

@@ -220,6 +220,10 @@ def client_favourite_service(spark: SparkSession, folder: str) -> DataFrame:
     return clients.client_favourite_service(read_tables(spark, folder))
 
 
+def acquisition_services(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.acquisition_services(read_tables(spark, folder))
+
+
 def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
     return trends.revenue_running_total(read_tables(spark, folder))
 

@@ -49,6 +49,7 @@ CASES = [
     (clients.lapsed_regular_clients, clients.LAPSED_REGULAR_CLIENTS_SQL),
     (clients.client_visit_intervals, clients.CLIENT_VISIT_INTERVALS_SQL),
     (clients.client_favourite_service, clients.CLIENT_FAVOURITE_SERVICE_SQL),
+    (clients.acquisition_services, clients.ACQUISITION_SERVICES_SQL),
     (trends.revenue_running_total, trends.REVENUE_RUNNING_TOTAL_SQL),
     (trends.revenue_month_over_month, trends.REVENUE_MONTH_OVER_MONTH_SQL),
     (trends.revenue_reconciliation, trends.REVENUE_RECONCILIATION_SQL),
@@ -132,3 +133,25 @@ def test_favourite_service_ties_and_uncounted_rows(spark, odd):
     t = SalonTables(spark.createDataFrame(rows, SESSIONS_SCHEMA), procedures, t.clients)
     got = sorted(tuple(r) for r in clients.client_favourite_service(t).collect())
     assert got == [(7, "A", 2, 4, 0.5), (8, "C", 0, 0, None)]
+
+
+def test_acquisition_services_reads_only_the_first_visit_day(spark, odd):
+    t = read_tables(spark, odd)
+    procedures = spark.createDataFrame(
+        [(i, label, decimal.Decimal("100.00"), 30) for i, label in [(1, "A"), (2, "B"), (3, "C"), (4, None)]],
+        "procedure_id bigint, type_procedure string, price decimal(18,2), duration bigint",
+    )
+    # Made-up rows: client 7's first day holds A and B (an earlier malformed date does not count);
+    # client 8's first day has only an unlabelled service; client 9 has no readable day at all.
+    rows = [
+        (1, 7, 1, "01.02.2024", dt.datetime(2024, 2, 1, 10)),
+        (2, 7, 2, "01.02.2024", dt.datetime(2024, 2, 1, 10)),
+        (3, 7, 3, "05.02.2024", dt.datetime(2024, 2, 5, 10)),
+        (4, 7, 3, "1.1.2024", dt.datetime(2024, 1, 1, 10)),
+        (5, 8, 4, "03.02.2024", dt.datetime(2024, 2, 3, 10)),
+        (6, 8, 1, "04.02.2024", dt.datetime(2024, 2, 4, 10)),
+        (7, 9, 1, "xx.02.2024", dt.datetime(2024, 2, 4, 10)),
+    ]
+    t = SalonTables(spark.createDataFrame(rows, SESSIONS_SCHEMA), procedures, t.clients)
+    got = [tuple(r) for r in clients.acquisition_services(t).collect()]
+    assert got == [("A", 1, 0.5), ("B", 1, 0.5)]
