@@ -30,3 +30,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint root for one run of a job named `name`."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target size of one shuffle partition and one input split: large enough to keep the task count
+# manageable on big histories, small enough that a task's share fits an executor core's memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(total_cores: int, largest_shuffle_bytes: int = 0) -> dict[str, str]:
+    """Spark settings for running the reports over a large history on `total_cores` executor cores.
+
+    `largest_shuffle_bytes` is the expected size of the biggest shuffle (for the row-level daily
+    reports, roughly the projected size of the session columns they read).  The shuffle starts with
+    enough partitions for both the cores and that size, and adaptive execution then merges small
+    partitions, splits skewed join partitions and turns joins whose side proves small into
+    broadcasts at run time.
+    """
+    by_size = -(-largest_shuffle_bytes // PARTITION_BYTES)
+    partitions = max(4 * total_cores, by_size, 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    }

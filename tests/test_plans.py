@@ -27,3 +27,14 @@ def test_price_list_is_broadcast_and_scan_is_pruned(spark, tiny):
 def test_single_winners_use_a_partial_group_limit(spark, tiny):
     text = plan(rankings.top_procedure_monthly(read_tables(spark, tiny)))
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_scale_settings_size_shuffles_by_cores_and_bytes():
+    from salonspark.session import PARTITION_BYTES, scale_settings
+
+    small = scale_settings(8)
+    assert small["spark.sql.shuffle.partitions"] == "32"
+    assert small["spark.sql.adaptive.enabled"] == "true"
+    large = scale_settings(4000, largest_shuffle_bytes=100 * 1024**4)
+    assert int(large["spark.sql.shuffle.partitions"]) * PARTITION_BYTES >= 100 * 1024**4
+    assert large["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
