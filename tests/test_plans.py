@@ -1,5 +1,6 @@
 """Shape of the physical plans: no Python evaluation, pushed filters and pruned scans, a broadcast
-price list, and partial per-month limits before the ranking shuffle."""
+price list, partial per-month limits before the ranking shuffle, and one pass over the
+priced rows in the summary."""
 
 from __future__ import annotations
 
@@ -29,6 +30,26 @@ def test_single_winners_use_a_partial_group_limit(spark, tiny):
     assert text.count("WindowGroupLimit") >= 2
 
 
+def test_summary_reads_priced_rows_once(spark, tiny):
+    # Totals and the popular label share one pass over the priced rows; only that pass reads
+    # procedure_id (the leader lists read the named rows, without it).
+    df = summary.monthly_summary(read_tables(spark, tiny))
+    df.write.format("noop").mode("overwrite").save()
+    final = plan(df).split("== Initial Plan ==")[0]
+    priced_scans = [
+        line for line in final.splitlines() if "FileScan parquet [session_id" in line and "procedure_id" in line
+    ]
+    assert len(priced_scans) == 1
+
+
+def test_claim_history_has_no_window_over_whole_clients(spark, tiny):
+    from salonspark.plans import models
+
+    text = plan(models.claim_features(read_tables(spark, tiny)))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("_bucket" in line for line in windows)
+
+
 def test_scale_settings_size_shuffles_by_cores_and_bytes():
     from salonspark.session import PARTITION_BYTES, scale_settings
 
