@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from salonspark.session import checkpoint_root
 
+#: Ids up to which a list of documents is sent to every task instead of shuffling the texts (8 bytes each).
+BROADCAST_IDS = 4_000_000
+
 #: Labelled documents that a model is fitted on at most (about; the sample is drawn by hash).
 LABELLED_ROWS = 60_000
 
@@ -31,3 +34,13 @@ def saved(df: DataFrame) -> DataFrame:
     """The rows, written to the session's shared checkpoint folder: later steps read them instead of making them anew."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def small_or_shuffled(ids: DataFrame) -> DataFrame:
+    """A saved list of ids, marked for broadcasting if it has no more than BROADCAST_IDS."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not in the list; rows without an id stay."""
+    return docs.join(small_or_shuffled(saved(ids)), "doc_id", "left_anti").select(docs.columns)
