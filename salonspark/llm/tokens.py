@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from unicodedata import is_normalized
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -13,8 +15,31 @@ from pyspark.sql import SparkSession
 #: Byte-level tokenizers never merge across such a place, so the runs can be encoded one by one.
 PRETOKEN = re.compile(r"(?:\A\s*|[ \n])\S+(?:(?![ \n]\S)\s+\S*)*")
 
-#: Entries after which a worker's cache starts anew, which bounds its memory.
-CACHE_ENTRIES = 400_000
+#: Entries of a cache's younger half; when it is full, it becomes the older half, whose entries in use move over.
+CACHE_ENTRIES = 500_000
+
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others as the letters from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+class Cache(dict):
+    """Values by key, made at first sight with `make`, in bounded memory."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= CACHE_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+        if len(key) <= 64:
+            self[key] = value
+        return value
 
 
 def shipped_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -34,21 +59,26 @@ def load(definition: str):
     return tokenizer
 
 
-class PretokenLengths(dict):
-    """Token counts by pre-token run; a run that is not known yet is encoded and kept."""
+def byte_letters(text: str) -> str:
+    """The text as a byte-level vocabulary writes it."""
+    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
 
-    def __init__(self, tokenizer, frequent: dict[str, int]):
-        super().__init__(frequent)
-        self.tokenizer, self.frequent = tokenizer, frequent
 
-    def __missing__(self, run: str) -> int:
-        n = len(self.tokenizer.encode(run, add_special_tokens=False))
-        if len(self) >= CACHE_ENTRIES + len(self.frequent):
-            self.clear()
-            self.update(self.frequent)
-        if len(run) <= 64:
-            self[run] = n
-        return n
+class PretokenLengths(Cache):
+    """Token counts by pre-token run, after those of the frequent runs."""
+
+    def __init__(self, tokenizer, frequent: dict[str, int]):
+        super().__init__(self.length)
+        self.tokenizer, self.model, self.frequent = tokenizer, tokenizer.model, frequent
+
+    def length(self, run: str) -> int:
+        if run in self.frequent:
+            return self.frequent[run]
+        if run[-1] in ".," and run[-2:-1].isalpha():  # a mark after a letter is a token of its own
+            return self[run[:-1]] + 1
+        if run.removeprefix(" ").isalpha():  # a single pre-token, for which the vocabulary's merges suffice
+            return len(self.model.tokenize(byte_letters(run)))
+        return len(self.tokenizer.encode(run, add_special_tokens=False))
 
     def of_text(self, text: str | None) -> int:
         """Tokens of a whole text; none for a null or empty one."""
@@ -58,20 +88,22 @@ class PretokenLengths(dict):
         return sum(map(self.__getitem__, runs)) if runs else self[text]
 
 
-class WordIds(dict):
+class WordIds(Cache):
     """Token ids by word as little-endian 32-bit bytes, for tokenizers that drop white space and case."""
 
     def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        super().__init__(self.ids)
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def ids(self, word: bytes) -> bytes:
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # a mark after a letter is a pre-token of its own
+            return self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        if text.isalpha() and text.islower() and is_normalized("NFC", text):
+            found = [token.id for token in self.model.tokenize(byte_letters(text))]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", found).tobytes()
 
     def of_text(self, text: str | None) -> bytes:
         """Ids of a whole text, four bytes each."""
