@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 PRETOKEN = re.compile(r"(?:\A\s*|[ \n])\S+(?:(?![ \n]\S)\s+\S*)*")
 
 #: Entries of a cache's younger half; when it is full, it becomes the older half, whose entries in use move over.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 350_000
 
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others as the letters from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -48,7 +48,7 @@ def shipped_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(source.read())
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def load(definition: str):
     """The tokenizer of a definition, built once for each worker process."""
     from tokenizers import Tokenizer
@@ -113,13 +113,17 @@ class WordIds(Cache):
         return b"".join(map(self.__getitem__, data.split()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def pretoken_lengths(definition: Broadcast, frequent: Broadcast) -> PretokenLengths:
     """A worker's own lookup, kept from task to task."""
     return PretokenLengths(load(definition.value), frequent.value)
 
 
-@lru_cache(maxsize=2)
 def word_ids(definition: Broadcast) -> WordIds:
-    """A worker's own lookup, kept from task to task."""
-    return WordIds(load(definition.value))
+    """A worker's own lookup, kept from task to task and from job to job."""
+    return _word_ids(definition.value)
+
+
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordIds:
+    return WordIds(load(definition))
