@@ -87,7 +87,7 @@ def service_mix_monthly(t: SalonTables) -> DataFrame:
         "type_procedure",
         "procedures",
         money("revenue_exact").alias("revenue"),
-        F.try_divide(F.col("revenue_exact"), month_total).cast("double").alias("revenue_share"),
+        ratio("revenue_exact", month_total).alias("revenue_share"),
     ).orderBy(F.col("month_year").asc_nulls_first(), F.col("type_procedure").asc_nulls_first())
 
 

@@ -101,16 +101,15 @@ def archive_partition(date) -> F.Column:
     return F.when(key.rlike(r"^\d{2}\.\d{4}$"), key).otherwise(F.lit(UNPARSED_PARTITION))
 
 
-def write_monthly_archive(sessions: DataFrame, folder: str, files_per_partition: int = 8) -> None:
+def write_monthly_archive(sessions: DataFrame, folder: str) -> None:
     """Writes every session row unchanged into `folder`, partitioned by month key, replacing it.
 
-    Rows are spread over up to `files_per_partition` writer tasks per month (by a hash of the row),
-    so a busy month is written in parallel instead of by one task.
+    Rebalancing gathers each month's rows and lets adaptive execution split a large month over as many
+    writers as its size needs.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in sessions.columns]), F.lit(files_per_partition))
     with_key = sessions.withColumn("partition", archive_partition("date"))
     (
-        with_key.repartition("partition", spread)
+        with_key.hint("rebalance", F.col("partition"))
         .write.mode("overwrite")
         .partitionBy("partition")
         .parquet(folder)
@@ -160,40 +159,33 @@ REJECT_REASONS = [
 def validate_sessions(t: SalonTables) -> DataFrame:
     """Every session row with the first reason it is rejected for, or null when it is valid.
 
-    Exact copies among rows that pass every other check keep one valid row per group.  The copies
-    are told apart by a row id, and the one kept is found with an aggregation (min id per group)
-    followed by a join on the unique id, so a group with millions of copies never lands in one
-    task.  The row id comes from the file position when the sessions are a file scan.
+    Exact copies are counted before anything else and written out again at the end, so they need no row id and the
+    result depends on the rows alone. Of copies that pass every other check, one is valid. The joins come after the
+    counting: a busy client's rows are then spread anew, and adaptive execution can split them.
     """
     cols = SESSIONS_SCHEMA.names
     card_ids = t.clients.select("client_id").distinct().withColumn("card_found", F.lit(True))
     proc_ids = t.procedures.select("procedure_id").distinct().withColumn("procedure_found", F.lit(True))
-    rows = t.sessions.select(*cols).withColumn("row_id", F.monotonically_increasing_id())
-    rows = rows.join(card_ids, "client_id", "left").join(
-        bounded_broadcast(proc_ids, PRICE_LIST_BROADCAST_ROWS), "procedure_id", "left"
+    counted = t.sessions.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    rows = counted.join(bounded_broadcast(proc_ids, PRICE_LIST_BROADCAST_ROWS), "procedure_id", "left").join(
+        card_ids, "client_id", "left"
     )
-    early = (
+    reason = (
         F.when(F.col("session_id").isNull(), "null_session_id")
         .when(F.col("client_id").isNull(), "null_client_id")
         .when(F.col("procedure_id").isNull(), "null_procedure_id")
         .when(strict_day("date").isNull(), "bad_date")
         .when(F.col("card_found").isNull(), "unknown_client")
         .when(F.col("procedure_found").isNull(), "unknown_procedure")
+        .when(F.col("copy") > 1, "duplicate")
     )
-    rows = rows.withColumn("early_reason", early)
-    keepers = (
-        rows.filter(F.col("early_reason").isNull())
-        .groupBy(*cols)
-        .agg(F.min("row_id").alias("row_id"))
-        .select("row_id", F.lit(True).alias("kept"))
-    )
-    labelled = rows.join(keepers, "row_id", "left")
-    reason = F.coalesce(F.col("early_reason"), F.when(F.col("kept").isNull(), F.lit("duplicate")))
-    return labelled.select(*cols, reason.alias("reason"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return rows.select("*", copies).select(*cols, reason.alias("reason"))
 
 
 def write_validated_sessions(labelled: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Writes valid rows (without the reason) to `clean_path` and rejected rows to `quarantine_path`.
+    """Writes valid rows (without the reason) to `clean_path`; rejected rows and the row count of each reason
+    go to `rows` and `reason_counts` under `quarantine_path`.
 
     The labelled rows are written once to the quarantine layout and split from there, so the
     validation itself runs a single time.
@@ -203,6 +195,7 @@ def write_validated_sessions(labelled: DataFrame, clean_path: str, quarantine_pa
     stored = labelled.sparkSession.read.parquet(staged)
     stored.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
     stored.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine_path}/rows")
+    reason_counts(stored).write.mode("overwrite").parquet(f"{quarantine_path}/reason_counts")
 
 
 def read_validated_sessions(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -268,16 +261,21 @@ STORE_SCHEMA = T.StructType(
 )
 
 
+def stored_month(month: F.Column) -> F.Column:
+    """A month key as a folder name can hold it: an empty key (of a very short date text) stays apart from null."""
+    return F.concat(F.lit("m"), month)
+
+
 def append_to_month_store(batch: DataFrame, store: str, batch_id: int) -> None:
     """Adds a batch of session rows to a store partitioned by (month_year, batch_id).
 
     Writing again with the same batch id replaces only that batch's partitions, so a replayed batch
     never doubles rows.
     """
-    rows = batch.select(*SESSIONS_SCHEMA.names).withColumn("month_year", month_key("date"))
+    rows = batch.select(*SESSIONS_SCHEMA.names).withColumn("month_year", stored_month(month_key("date")))
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .repartition("month_year")
+        .hint("rebalance", F.col("month_year"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_year", "batch_id")
@@ -288,13 +286,14 @@ def append_to_month_store(batch: DataFrame, store: str, batch_id: int) -> None:
 def read_month_store(spark: SparkSession, store: str, months: list | None = None) -> DataFrame:
     """Session rows of the store, only the given month keys when `months` is given (null allowed)."""
     df = spark.read.schema(STORE_SCHEMA).parquet(store)
+    decoded = F.substring("month_year", 2, 1 << 30)
     if months is None:
-        return df
-    known = [m for m in months if m is not None]
+        return df.withColumn("month_year", decoded)
+    known = [f"m{m}" for m in months if m is not None]
     cond = F.col("month_year").isin(*known) if known else F.lit(False)
     if any(m is None for m in months):
         cond = cond | F.col("month_year").isNull()
-    return df.filter(cond)
+    return df.filter(cond).withColumn("month_year", decoded)
 
 
 def touched_months(batch: DataFrame) -> list:
@@ -320,7 +319,7 @@ def refresh_summary_months(
     sessions = read_month_store(spark, store, months).select(*SESSIONS_SCHEMA.names)
     rows = summary.monthly_summary(SalonTables(sessions, procedures, clients))
     (
-        rows.withColumn("month_partition", F.col("month_year"))
+        rows.withColumn("month_partition", stored_month(F.col("month_year")))
         .repartition("month_partition")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,36 +1,42 @@
-"""Running a user's SQL over the salon tables, referenced by their own names.
-
-The tables are passed to `spark.sql` as DataFrame arguments, so a statement refers to them as
-`{sessions}`, `{procedures}`, `{client_cards}` and `{claims}` without creating session-wide views;
-Catalyst plans the statement exactly like the DataFrame reports.
-"""
+"""Running a user's SQL over the salon tables under their own names: sessions, procedures, client_cards, claims."""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salonspark.tables import SalonTables
 
-# The monthly analysis of the original report, in Spark's SQL dialect (60.0D keeps the division
-# in double arithmetic; money is summed exactly and shown as double).
-MONTHLY_ANALYSIS_STATEMENT = """
-SELECT substring(s.date, 4, 7) AS month_year,
-       CAST(SUM(p.price) AS DOUBLE) AS monthly_revenue,
-       SUM(p.duration) AS total_minutes,
-       COUNT(DISTINCT s.client_id) AS unique_clients,
-       COUNT(s.session_id) AS total_procedures,
-       ROUND(try_divide(CAST(SUM(p.price) AS DOUBLE), SUM(p.duration) / 60.0D), 2) AS revenue_per_hour
-FROM {sessions} s
-JOIN {procedures} p ON s.procedure_id = p.procedure_id
-GROUP BY substring(s.date, 4, 7)
-ORDER BY month_year
+# An example: how many procedures were sold in each price band of a thousand roubles, and to how many clients.
+PRICE_BANDS_SQL = """
+SELECT CAST(floor(p.price / 1000) AS BIGINT) * 1000 AS price_from,
+       count(*) AS procedures_sold,
+       count(DISTINCT s.client_id) AS clients
+FROM sessions s JOIN procedures p USING (procedure_id)
+WHERE p.price IS NOT NULL
+GROUP BY 1
+ORDER BY 1
 """
 
 
 def sql_over_tables(spark: SparkSession, t: SalonTables, statement: str) -> DataFrame:
-    """The result of `statement`, whose `{sessions}`, `{procedures}`, `{client_cards}` and `{claims}`
-    placeholders stand for the tables of `t`."""
+    """The result of a SELECT statement, which may begin with its own WITH clause.
+
+    The tables come first in the statement's WITH clause, over views whose names nobody else uses and which are
+    dropped once the statement is resolved. Views of the caller stay as they are and can be used too.
+    """
     frames = {"sessions": t.sessions, "procedures": t.procedures, "client_cards": t.clients}
     if t.claims is not None:
         frames["claims"] = t.claims
-    return spark.sql(statement, **frames)
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in frames}
+    named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+    own = re.match(r"\s*WITH\s+", statement, re.IGNORECASE)
+    try:
+        for name, view in views.items():
+            frames[name].createTempView(view)
+        return spark.sql(f"WITH {named}, {statement[own.end():]}" if own else f"WITH {named} {statement}")
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salonspark.functions.dates import calendar_month, month_key, strict_day
-from salonspark.functions.metrics import money
+from salonspark.functions.metrics import money, ratio
 from salonspark.operators.joins import priced_rows
 from salonspark.tables import SalonTables
 
@@ -47,9 +47,7 @@ def revenue_month_over_month(t: SalonTables) -> DataFrame:
         "month",
         money("revenue_exact").alias("revenue"),
         money("previous_exact").alias("previous_revenue"),
-        F.try_divide(F.col("revenue_exact") - F.col("previous_exact"), F.col("previous_exact"))
-        .cast("double")
-        .alias("growth"),
+        ratio(F.col("revenue_exact") - F.col("previous_exact"), "previous_exact").alias("growth"),
     ).orderBy("month")
 
 

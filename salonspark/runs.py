@@ -316,8 +316,8 @@ def approx_daily_revenue_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 def sql_over_tables(spark: SparkSession, folder: str, statement: str | None = None) -> DataFrame:
-    """A user's SQL over the tables of `folder`; by default the original monthly analysis statement."""
-    return sql.sql_over_tables(spark, read_tables(spark, folder), statement or sql.MONTHLY_ANALYSIS_STATEMENT)
+    """A user's SQL over the tables of `folder`; by default the procedures sold by price band."""
+    return sql.sql_over_tables(spark, read_tables(spark, folder), statement or sql.PRICE_BANDS_SQL)
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:

@@ -15,6 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from salonspark.tables import SESSIONS_SCHEMA
 
 
+# Spark skips files that are this much older than the newest one it has seen. Exports may arrive in any order, so
+# the age lies beyond that of any file.
+MAX_FILE_AGE = "36500d"
+
+
 def ingest_session_files(
     spark: SparkSession,
     landing: str,
@@ -31,6 +36,7 @@ def ingest_session_files(
         spark.readStream.schema(SESSIONS_SCHEMA)
         .format(file_format)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(landing)
     )
     rows = files.select(

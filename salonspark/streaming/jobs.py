@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salonspark.functions.dates import calendar_month, instant_wall_clock, lenient_day, month_key, wall_clock_instant
+from salonspark.functions.dates import calendar_month, instant_wall_clock, lenient_day, month_key, strict_day, wall_clock_instant
 from salonspark.operators.joins import PRICE_LIST_BROADCAST_ROWS, bounded_broadcast
 from salonspark.plans import daily
 from salonspark.plans.jobs import append_to_month_store, read_month_store, refresh_summary_months, touched_months
@@ -202,11 +202,10 @@ def flush_open_hours(spark: SparkSession, all_rows: DataFrame, procedures: DataF
     that was not emitted; only those rows are aggregated.
     """
     emitted = spark.read.schema(HOURLY_SCHEMA).parquet(sink_path)
-    last_end = emitted.agg(F.max("window_start")).first()[0]
-    rest = all_rows
-    if last_end is not None:
-        boundary = F.lit(last_end).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
-        rest = all_rows.filter(F.col("recorded_at") >= boundary)
+    # The boundary stays inside Spark: as a wall-clock time it must not pass through any time zone.
+    closed_until = emitted.agg((F.max("window_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("closed_until"))
+    is_open = F.col("closed_until").isNull() | (F.col("recorded_at") >= F.col("closed_until"))
+    rest = all_rows.join(F.broadcast(closed_until), is_open).drop("closed_until")
     hourly_entries(rest, procedures, None).write.mode("overwrite").parquet(tail_path)
 
 
@@ -266,17 +265,23 @@ VISIT_DAY_SCHEMA = T.StructType(
 )
 
 
+def visit_to_come() -> Column:
+    """Whether a row was entered more than a day before its visit day, which a performed procedure cannot be."""
+    return F.coalesce(strict_day("date") > F.date_add(F.to_date("recorded_at"), 1), F.lit(False))
+
+
 def visit_day_revenue(rows: DataFrame, procedures: DataFrame, allowance: str | None) -> DataFrame:
     """Revenue, procedures and distinct clients per visit day (date text read strictly).
 
     On a stream, the visit day is the event time: a day is closed once visit days `allowance`
     past it have been seen, and rows for a closed day are dropped.  `allowance=None` computes the
-    same figures over a table.
+    same figures over a table.  Rows entered before their visit day (`visits_to_come`) take no part: one mistyped
+    year would close every real day.
     """
-    from salonspark.functions.dates import strict_day
     from salonspark.operators.joins import priced_rows
 
-    priced = priced_rows(rows.select("session_id", "client_id", "procedure_id", "date"), procedures, ("price",))
+    performed = rows.filter(~visit_to_come()).select("session_id", "client_id", "procedure_id", "date")
+    priced = priced_rows(performed, procedures, ("price",))
     dated = priced.withColumn("day", strict_day("date")).filter(F.col("day").isNotNull())
     timed = dated.withColumn("event_time", wall_clock_instant(F.col("day").cast("timestamp_ntz")))
     if allowance is not None:
@@ -307,7 +312,15 @@ def stream_visit_day_revenue(
     wait: bool = True,
 ) -> StreamingQuery:
     """Appends each visit day's revenue once the day is closed; entries later than the allowance are
-    dropped.  The file sink commits each batch exactly once."""
+    dropped.  The file sink commits each batch exactly once.  Rows whose visit day had not come when they were
+    entered are written to `<sink_path>_rejected` by a second query."""
+    rejected = (
+        sessions.filter(visit_to_come())
+        .writeStream.format("parquet")
+        .option("path", f"{sink_path}_rejected")
+        .option("checkpointLocation", f"{checkpoint}_rejected")
+    )
+    _run(rejected, trigger_once, wait)
     writer = (
         visit_day_revenue(sessions, procedures, allowance)
         .writeStream.format("parquet")
