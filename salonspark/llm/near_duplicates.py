@@ -3,7 +3,8 @@
 Texts with equal sets form one class, and only classes are compared. Each class is posted under every coordinate
 and value of its MinHash signature. Posting lists are sorted by the coordinates that follow, which puts similar
 signatures side by side, and each entry is paired with its neighbours only: a list of m classes gives about m
-pairs, never all of them. Pairs that agree in enough coordinates are compared exactly.
+pairs, never all of them. Pairs that agree in enough coordinates are compared exactly. What then stands beside a
+component is also compared with the component's centres.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from salonspark.llm.samples import saved, small_or_shuffled
 #: A pair with a similarity of 0.75 agrees in fewer than 8 of 24 once in some 100,000 times.
 WORDS, COORDINATES, MATCHES = 5, 24, 8
 
-#: Neighbours in a posting list that an entry is paired with.
-NEIGHBOURS = 2
+#: Neighbours in a posting list that an entry is paired with, and centres of a component.
+NEIGHBOURS, CENTRES = 2, 3
 
 _RANDOM = np.random.default_rng(5)
 PLACES = _RANDOM.integers(1, 1 << 63, WORDS, np.uint64) | np.uint64(1)
@@ -72,7 +73,7 @@ def neighbours(classes: DataFrame) -> DataFrame:
     """Distinct pairs (`a` < `b`) of classes that stand close together in a posting list."""
     following = [F.get("signature", (F.col("coordinate") + k) % COORDINATES) for k in (1, 2, 3)]
     posted = classes.select("doc_id", "signature", F.posexplode("signature").alias("coordinate", "value"))
-    keys = ["coordinate", "value", "next_1", "next_2", "next_3", "doc_id"]
+    keys = ["coordinate", "value", "next_1", "next_2", "next_3", F.xxhash64("coordinate", "doc_id")]  # equal entries meet others in each list
     posted = posted.select("coordinate", "value", *(f.alias(f"next_{k}") for k, f in enumerate(following, 1)), "doc_id")
 
     def pair(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,20 +98,42 @@ def matches(one: Column, other: Column) -> Column:
     return F.size(F.filter(F.zip_with(one, other, lambda x, y: x == y), lambda same: same))
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, least_percent: int, doc_id: str, text: str) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def full_sets(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """`doc_id` and all `shingles` of the documents in the pairs."""
 
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(content).view(np.int64) for content in texts])
 
-    sets = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(small_or_shuffled(ids), "doc_id").select("doc_id", full_set("text").alias("shingles")))
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    wanted = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(small_or_shuffled(ids), "doc_id")
+    return saved(wanted.select("doc_id", full_set("text").alias("shingles")))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    both = pairs.select("a", "b").join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
     common = F.size(F.array_intersect("one", "other"))
     return both.select("a", "b", common.alias("common"), (F.size("one") + F.size("other")).alias("sizes")).where(100 * F.col("common") >= least_percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def pairs_with_centres(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents beside a component, paired with its centres.
+
+    In a large group of copies, a much-changed one may be similar enough to the original only, which need not be its
+    neighbour in any list. The original is the member that agrees most with its own neighbours.
+    """
+    placed = pairs
+    for side in ("a", "b"):
+        placed = placed.join(roots.toDF(side, f"root_{side}"), side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    placed = saved(placed.select("a", "b", "matches", "root_a", "root_b"))
+    members = placed.where("root_a = root_b").select(F.col("root_a").alias("root"), F.explode(F.array("a", "b")).alias("node"), "matches")
+    agreeing = members.groupBy("root", "node").agg(F.avg("matches").alias("agreement"))
+    centres = agreeing.groupBy("root", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("part")).agg(F.max_by("node", F.struct("agreement", "node")).alias("centre"))
+    beside = placed.where("root_a <> root_b").select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("root_b").alias("root")), F.struct(F.col("b").alias("node"), F.col("root_a").alias("root")))).alias("x")).select("x.*").distinct()
+    return beside.join(centres, "root").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` for every document.
 
@@ -123,8 +146,11 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc
     classes = saved(known.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")))
     signatures = classes.select("doc_id", "signature")
     close = neighbours(signatures).join(signatures.toDF("a", "one"), "a").join(signatures.toDF("b", "other"), "b")
-    pairs = saved(close.where(matches(F.col("one"), F.col("other")) >= MATCHES).select("a", "b"))
-    roots = stars(confirmed(docs, pairs, least_percent, doc_id, text))
+    pairs = saved(close.select("a", "b", matches(F.col("one"), F.col("other")).alias("matches")).where(F.col("matches") >= MATCHES))
+    sets = full_sets(docs, pairs, doc_id, text)
+    roots = stars(confirmed(pairs, sets, least_percent))
+    more = confirmed(pairs_with_centres(pairs, roots), sets, least_percent)
+    roots = stars(roots.toDF("a", "b").unionByName(more))
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     component = F.coalesce("root", "doc_id")
     return known.join(of_class, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
