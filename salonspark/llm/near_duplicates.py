@@ -149,8 +149,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc
     pairs = saved(close.select("a", "b", matches(F.col("one"), F.col("other")).alias("matches")).where(F.col("matches") >= MATCHES))
     sets = full_sets(docs, pairs, doc_id, text)
     roots = stars(confirmed(pairs, sets, least_percent))
-    more = confirmed(pairs_with_centres(pairs, roots), sets, least_percent)
-    roots = stars(roots.toDF("a", "b").unionByName(more))
+    more = saved(confirmed(pairs_with_centres(pairs, roots), sets, least_percent))
+    if not more.isEmpty():
+        roots = stars(roots.toDF("a", "b").unionByName(more))
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     component = F.coalesce("root", "doc_id")
     return known.join(of_class, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
