@@ -11,16 +11,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salonspark.llm.samples import saved
 from salonspark.llm.tokens import load, pretoken_lengths, shipped_tokenizer
 
 #: Pre-tokens in the broadcast table, and those the sketch follows to find them.
 FREQUENT, TRACKED = 8_192, 32_768
 
+#: Groups in which the sketches of all tasks are merged before the last step.
+MERGERS = 32
+
 
 def frequent_pretokens(docs: DataFrame, text: str = "text") -> list[str]:
     """The most frequent pre-tokens of all documents, about FREQUENT of them."""
     runs = docs.select(F.explode(F.split(F.col(text), r"(?<=\S)(?=[ \n]\S)")).alias("run"))
-    top = runs.where("length(run) between 1 and 32").agg(F.expr(f"approx_top_k(run, {FREQUENT}, {TRACKED})").alias("top"))
+    # Sketches of the tasks meet in MERGERS groups first, so that no task receives all of them.
+    grouped = runs.where("length(run) between 1 and 32").withColumn("merger", F.spark_partition_id() % MERGERS)
+    merged = saved(grouped.groupBy("merger").agg(F.expr(f"approx_top_k_accumulate(run, {TRACKED})").alias("sketch")))
+    if merged.isEmpty():
+        return []
+    top = merged.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
     return [item["item"] for item in top.first()["top"] or [] if item["item"]]
 
 
