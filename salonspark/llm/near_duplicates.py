@@ -24,6 +24,9 @@ from salonspark.llm.samples import saved, small_or_shuffled
 #: A pair with a similarity of 0.75 agrees in fewer than 8 of 24 once in some 100,000 times.
 WORDS, COORDINATES, MATCHES = 5, 24, 8
 
+#: Shingles hashed at once, so that a very long text takes no more memory than a short one.
+BLOCK = 1 << 14
+
 #: Neighbours in a posting list that an entry is paired with, and centres of a component.
 NEIGHBOURS, CENTRES = 2, 3
 
@@ -52,7 +55,8 @@ def shingles(text: str | None) -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """Smallest value of the set under each of the signature's hash functions."""
-    return (mixed(hashes[:, None] * FACTORS).min(axis=0) >> np.uint64(33)).astype(np.int32)
+    least = [mixed(hashes[start : start + BLOCK, None] * FACTORS).min(axis=0) for start in range(0, len(hashes), BLOCK)]
+    return (np.min(least, axis=0) >> np.uint64(33)).astype(np.int32)
 
 
 def summaries(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
