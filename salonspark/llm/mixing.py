@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salonspark.llm.samples import saved
+
 #: Slices of one band of sizes in one source, and bands for each doubling of the size.
 SLICES, BANDS = 256, 6
 
@@ -62,7 +64,7 @@ def with_copies(docs: DataFrame, size: Column, source: str = "source", doc_id: s
         "_mix", F.struct("_mix.size", F.col(source).alias("source"), band.alias("band"), F.pmod(key, F.lit(SLICES)).alias("slice"), key.alias("key"))
     )
     slice_key = ["source", "band", "slice"]
-    slices = sized.groupBy(*(F.col(f"_mix.{k}").alias(k) for k in slice_key)).agg(F.count("*").alias("rows"), F.sum("_mix.size").alias("words"))
+    slices = saved(sized.groupBy(*(F.col(f"_mix.{k}").alias(k) for k in slice_key)).agg(F.count("*").alias("rows"), F.sum("_mix.size").alias("words")))
     bands = slices.groupBy("source", "band").agg(F.sum("rows").alias("rows"), F.sum("words").alias("words"))
 
     def before(*within: str, by: str) -> Column:
