@@ -3,49 +3,58 @@ procedures and daily-revenue quantiles."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salonspark.functions.dates import month_key
 from salonspark.operators.joins import priced_rows
-from salonspark.operators.sketches import heavy_hitters
 from salonspark.tables import SalonTables
 
-# Months whose estimate is below this are counted exactly (HLL error at 1% is far smaller).
-EXACT_BELOW = 1000
+# Ids the frequency sketches follow: counts are then off by less than 0.05% of all rows.
+TRACKED_IDS = 10_000
+
+# Groups in which the sketches of all tasks meet before the last merge.
+MERGE_GROUPS = 64
+
 
+def approx_unique_clients_monthly(t: SalonTables) -> DataFrame:
+    """Distinct clients per month from a theta sketch, and the exact count of procedures.
 
-def approx_unique_clients_monthly(t: SalonTables, rsd: float = 0.01) -> DataFrame:
-    """Distinct clients per month from a HyperLogLog++ sketch (relative error about `rsd`), and the
-    exact count of procedures.  Months whose estimate is small are counted exactly in a second pass
-    over their rows only, so small months carry no error."""
+    The sketch counts up to 16,384 clients exactly; above, its standard error is 0.8%.
+    """
     sessions = t.sessions.select("session_id", "client_id", "procedure_id", "date")
     rows = priced_rows(sessions, t.procedures, ()).withColumn("month_year", month_key("date"))
-    estimate = rows.groupBy("month_year").agg(
-        F.approx_count_distinct("client_id", rsd).alias("estimate"),
-        F.count("session_id").alias("total_procedures"),
-    )
-    small = estimate.filter(F.col("estimate") < EXACT_BELOW).select(F.col("month_year").alias("small_month"))
-    exact = (
-        rows.join(small, rows["month_year"].eqNullSafe(small["small_month"]), "left_semi")
-        .groupBy(F.col("month_year").alias("exact_month"))
-        .agg(F.count_distinct("client_id").alias("exact"))
+    return (
+        rows.groupBy("month_year")
+        .agg(
+            F.theta_sketch_estimate(F.theta_sketch_agg("client_id", 14)).alias("approx_unique_clients"),
+            F.count("session_id").alias("total_procedures"),
+        )
+        .orderBy(F.col("month_year").asc_nulls_first())
     )
-    joined = estimate.join(exact, estimate["month_year"].eqNullSafe(exact["exact_month"]), "left")
-    return joined.select(
-        "month_year",
-        F.coalesce("exact", "estimate").alias("approx_unique_clients"),
-        "total_procedures",
-    ).orderBy(F.col("month_year").asc_nulls_first())
 
 
-def approx_top_procedures(t: SalonTables, min_share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Procedure ids holding at least `min_share` of all session rows (copies included), found with
-    Misra-Gries summaries in one pass; estimates are within 1/(k+1) of the row count."""
-    hitters = heavy_hitters(t.sessions, "procedure_id", min_share, k)
-    return hitters.select(
-        F.col("item").alias("procedure_id"), "approx_count", "share"
-    ).orderBy(F.col("approx_count").desc(), "procedure_id")
+def approx_top_procedures(t: SalonTables, min_share: float = 0.01) -> DataFrame:
+    """Procedure ids holding at least `min_share` of all session rows (copies included), found in one
+    pass with frequency sketches of fixed size; rows without procedure id are ignored."""
+    ids = t.sessions.select("procedure_id").filter(F.col("procedure_id").isNotNull())
+    grouped = ids.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
+    sketches = grouped.agg(
+        F.expr(f"approx_top_k_accumulate(procedure_id, {TRACKED_IDS})").alias("sketch"), F.count("*").alias("n")
+    )
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS})").alias("sketch"), F.sum("n").alias("n"))
+    found = merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")))
+    return (
+        found.filter(F.col("count") >= min_share * F.col("n"))
+        .select(
+            F.col("item").alias("procedure_id"),
+            F.col("count").alias("approx_count"),
+            (F.col("count") / F.col("n")).alias("share"),
+        )
+        .orderBy(F.col("approx_count").desc(), "procedure_id")
+    )
 
 
 def approx_daily_revenue_quantiles(t: SalonTables, accuracy: int = 10000) -> DataFrame:

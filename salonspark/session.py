@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +32,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The rows written once under the checkpoint root, for steps that read them several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 # Target size of one shuffle partition and one input split: large enough to keep the task count
 # manageable on big histories, small enough that a task's share fits an executor core's memory.
 PARTITION_BYTES = 256 * 1024 * 1024

@@ -6,27 +6,27 @@ import duckdb
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from salonspark.operators.sketches import heavy_hitters
 from salonspark.plans import approx, models
 from salonspark.plans.trends import calendar_month_revenue
 from salonspark.sources.parquet import read_tables
-from salonspark.tables import CLAIMS_SCHEMA, SalonTables
+from salonspark.tables import CLAIMS_SCHEMA, SESSIONS_SCHEMA, SalonTables
 
 
-def test_heavy_hitters_bounds_with_few_counters(spark):
-    # Made-up ids: three hot values, then a long tail of values seen a few times each.
-    rows = [(1,)] * 3000 + [(2,)] * 1500 + [(3,)] * 300 + [(None,)] * 500
-    rows += [(1000 + i % 4000,) for i in range(20000)]
-    df = spark.createDataFrame(rows, "v long").repartition(7)
-    k = 50
-    got = {r.item: r.approx_count for r in heavy_hitters(df, "v", 0.01, k).collect()}
-    n = 3000 + 1500 + 300 + 20000
-    true = {1: 3000, 2: 1500, 3: 300}
-    assert {1, 2, 3} <= set(got)
-    for item, count in got.items():
-        exact = true.get(item, 5)
-        assert count <= exact and exact - count <= n / (k + 1)
-        assert exact >= 0.01 * n - n / (k + 1)
+def test_top_procedures_within_their_bounds(spark, tiny):
+    # Made-up ids: four frequent ones, one of them just at 1%, then a long tail of ids seen 5 times each.
+    true = {1: 9000, 2: 4500, 3: 900, 4: 300}
+    n = 30000
+    rows = [(item,) for item, count in true.items() for _ in range(count)] + [(None,)] * 500
+    rows += [(1000 + i // 5,) for i in range(n - sum(true.values()))]
+    base = read_tables(spark, tiny)
+    sessions = spark.createDataFrame(rows, "procedure_id long").repartition(70)
+    got = {r.procedure_id: r for r in approx.approx_top_procedures(SalonTables(sessions, base.procedures, base.clients)).collect()}
+    assert set(got) == set(true)
+    for item, count in true.items():
+        assert abs(got[item].approx_count - count) <= 0.001 * n
+        assert got[item].share == got[item].approx_count / n
+    nothing = SalonTables(sessions.limit(0), base.procedures, base.clients)
+    assert approx.approx_top_procedures(nothing).count() == 0
 
 
 def test_approx_unique_clients_exact_for_small_months(spark, odd):
@@ -71,7 +71,7 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, tiny):
     flat = sum(last_year) / len(last_year)
     model_error = sum(abs(forecast[m] - actual[m]) for m in held_out)
     flat_error = sum(abs(flat - actual[m]) for m in held_out)
-    assert model_error < 1.5 * flat_error
+    assert model_error < flat_error
 
 
 def test_segments_are_ordered_by_spending(spark, tiny):
@@ -80,6 +80,7 @@ def test_segments_are_ordered_by_spending(spark, tiny):
     assert seg.count() == seg.select("client_id").distinct().count()
     means = [r[1] for r in seg.groupBy("segment").agg(F.avg("monetary")).orderBy("segment").collect()]
     assert means == sorted(means, reverse=True) and len(means) == 4
+    assert seg.filter(F.col("client_id").isin(list(models.SHARED_CARDS))).count() == 0
 
 
 def _planted_claims(spark):
@@ -123,6 +124,29 @@ def test_no_show_model_learns_planted_signal_on_later_requests(spark, tiny):
     assert all(0.0 <= r.no_show_probability <= 1.0 for r in scored)
 
 
+def test_client_history_holds_only_what_was_known(spark, tiny):
+    """Made-up requests of one client: an outcome counts from the day after its visit on, a session likewise."""
+    import datetime as dt
+
+    def request(number, created, visit, outcome):
+        return (number, 5, 1, visit, dt.datetime(2025, 1, created, 12), "site", "100", None, outcome)
+
+    claims = [
+        request(1, 1, "20.01.2025", "no_show"),
+        request(2, 5, "06.01.2025", "done"),
+        request(3, 6, "07.01.2025", None),
+        request(4, 7, "30.01.2025", None),
+        request(5, 21, "30.01.2025", None),
+        (6, None, 1, "30.01.2025", dt.datetime(2025, 1, 21, 12), "site", "100", None, None),
+    ]
+    entered = dt.datetime(2025, 2, 1)
+    sessions = [(1, 5, 1, "06.01.2025", entered), (2, 5, 2, "06.01.2025", entered), (3, 5, 1, "99.01.2025", entered)]
+    base = read_tables(spark, tiny)
+    t = SalonTables(spark.createDataFrame(sessions, SESSIONS_SCHEMA), base.procedures, base.clients, spark.createDataFrame(claims, CLAIMS_SCHEMA))
+    got = {r.claim_id: tuple(r[c] for c in models.HISTORY) for r in models.claim_features(t).collect()}
+    assert got == {1: (0, 0, 0), 2: (0, 0, 0), 3: (0, 0, 0), 4: (0, 1, 1), 5: (1, 2, 1), 6: (0, 0, 0)}
+
+
 def test_no_show_risk_scores_every_open_request(spark, odd):
     t = read_tables(spark, odd)
     scored = models.no_show_risk(t)
