@@ -228,29 +228,42 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == 1).drop("_pos")
 
 
+# Session ids in one folder of the keyed table.
+IDS_PER_RANGE = 10_000_000
+
+KEYED_SCHEMA = T.StructType([*SESSIONS_SCHEMA.fields, T.StructField("id_range", T.LongType())])
+
+
 def merge_sessions_batch(
-    spark: SparkSession, current: DataFrame | None, batch: DataFrame, target: str, reject_path: str
-) -> DataFrame:
-    """Merges a batch of session rows into the keyed table `current`, writing the result to `target`.
+    spark: SparkSession, batch: DataFrame, table: str, reject_path: str, ids_per_range: int = IDS_PER_RANGE
+) -> None:
+    """Merges a batch of session rows into the keyed table at `table`, which is made if missing.
 
-    Rows without session_id are appended to the reject table.  Only the current rows whose key
-    appears in the batch take part in the version choice; the others pass through unchanged.  The
-    result is written to the new path `target` (the caller's next version) and returned as read
-    from there, which also cuts the lineage between batches.
+    The table is partitioned by ranges of session_id, and only the ranges that the batch reaches are
+    read and replaced, each as a whole when the merge has ended.  Rows without session_id replace the
+    content of `reject_path`, which belongs to this batch.  Merging a batch again changes nothing.
+    Every merge into a table must use the same `ids_per_range`.
     """
-    cols = SESSIONS_SCHEMA.names
-    batch = batch.select(*cols)
-    batch.filter(F.col("session_id").isNull()).write.mode("append").parquet(reject_path)
-    incoming = batch.filter(F.col("session_id").isNotNull())
-    if current is None:
-        merged = latest_versions(incoming)
-    else:
-        keys = incoming.select("session_id").distinct()
-        untouched = current.join(keys, "session_id", "left_anti")
-        contested = current.join(keys, "session_id", "left_semi").unionByName(incoming)
-        merged = untouched.unionByName(latest_versions(contested).select(*cols))
-    merged.select(*cols).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    batch = batch.select(*SESSIONS_SCHEMA.names)
+    batch.filter(F.col("session_id").isNull()).write.mode("overwrite").parquet(reject_path)
+    id_range = F.floor(F.col("session_id") / ids_per_range).cast("bigint")
+    incoming = batch.filter(F.col("session_id").isNotNull()).withColumn("id_range", id_range)
+    spark.createDataFrame([], KEYED_SCHEMA).write.mode("ignore").partitionBy("id_range").parquet(table)
+    touched = [r[0] for r in incoming.select("id_range").distinct().collect()]
+    stored = spark.read.schema(KEYED_SCHEMA).parquet(table).filter(F.col("id_range").isin(touched))
+    (
+        latest_versions(stored.unionByName(incoming))
+        .hint("rebalance", F.col("id_range"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_range")
+        .parquet(table)
+    )
+
+
+def read_keyed_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of every session."""
+    return spark.read.schema(KEYED_SCHEMA).parquet(table).select(*SESSIONS_SCHEMA.names)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -353,10 +366,11 @@ def refresh_with_batch(
     return months
 
 
-def merge_batches(spark: SparkSession, batches, table_root: str, reject_path: str) -> DataFrame:
-    """Merges batches one at a time into a keyed sessions table kept as numbered versions under
-    `table_root` (each merge writes the next version); returns the last version."""
-    current = None
+def merge_batches(
+    spark: SparkSession, batches, table: str, reject_path: str, ids_per_range: int = IDS_PER_RANGE
+) -> DataFrame:
+    """Merges batches one at a time into the keyed sessions table and returns it; each batch has its
+    own folder of rejected rows under `reject_path`."""
     for number, batch in enumerate(batches, start=1):
-        current = merge_sessions_batch(spark, current, batch, f"{table_root}/v{number:06d}", reject_path)
-    return current
+        merge_sessions_batch(spark, batch, table, f"{reject_path}/batch={number}", ids_per_range)
+    return read_keyed_sessions(spark, table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -92,8 +93,28 @@ def test_upsert_is_independent_of_batch_order(spark, odd, scratch_dir):
     assert same_rows(forward, backward)
     assert same_rows(forward, at_once)
     assert forward.count() == sessions.select("session_id").distinct().filter("session_id IS NOT NULL").count()
-    rejected = spark.read.parquet(f"{scratch_dir}/fwd_rejects").count()
-    assert rejected == sessions.filter(F.col("session_id").isNull()).count()
+    rejected = sessions.filter(F.col("session_id").isNull()).count()
+    assert spark.read.parquet(f"{scratch_dir}/fwd_rejects").count() == rejected
+    # Merging a batch again changes neither the table nor the rejects.
+    jobs.merge_sessions_batch(spark, batches[0], f"{scratch_dir}/fwd", f"{scratch_dir}/fwd_rejects/batch=1")
+    assert same_rows(jobs.read_keyed_sessions(spark, f"{scratch_dir}/fwd"), at_once)
+    assert spark.read.parquet(f"{scratch_dir}/fwd_rejects").count() == rejected
+
+
+def test_upsert_replaces_only_the_ranges_it_reaches(spark, scratch_dir):
+    def batch(*ids, day):
+        return spark.createDataFrame([(i, 1, 1, "01.01.2025", dt.datetime(2025, 1, day)) for i in ids], SESSIONS_SCHEMA)
+
+    def files(part):
+        return {p.name for p in Path(scratch_dir, "table", part).glob("*.parquet")}
+
+    table, rejects = f"{scratch_dir}/table", f"{scratch_dir}/rejects"
+    jobs.merge_sessions_batch(spark, batch(1, 2, 15, 31, day=1), table, rejects, ids_per_range=10)
+    before = {part: files(part) for part in ("id_range=0", "id_range=1", "id_range=3")}
+    jobs.merge_sessions_batch(spark, batch(15, 16, day=2), table, rejects, ids_per_range=10)
+    assert [files(part) == names for part, names in before.items()] == [True, False, True]
+    days = {r.session_id: r.recorded_at.day for r in jobs.read_keyed_sessions(spark, table).collect()}
+    assert days == {1: 1, 2: 1, 15: 2, 16: 2, 31: 1}
 
 
 def test_incremental_refresh_equals_full_run(spark, tiny, scratch_dir):
