@@ -56,16 +56,10 @@ def procedure_pair_cooccurrence(t: SalonTables) -> DataFrame:
     baskets = rows.groupBy("client_id", "date").agg(F.array_sort(F.collect_set("type_procedure")).alias("labels"))
     weighted = baskets.groupBy("labels").agg(F.count(F.lit(1)).alias("n"))
     total_visits = weighted.agg(F.sum("n")).scalar()
-    pairs = F.flatten(
-        F.transform(
-            "labels",
-            lambda a, i: F.transform(
-                F.slice("labels", i + 2, F.greatest(F.size("labels") - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("label_a"), b.alias("label_b")),
-            ),
-        )
-    )
-    exploded = weighted.select("n", F.inline(pairs))
+    # The second label is spread out after the first, so no row ever holds all pairs of a basket.
+    first = weighted.select("n", "labels", F.posexplode("labels").alias("at", "label_a"))
+    following = F.slice("labels", F.col("at") + 2, F.size("labels"))
+    exploded = first.select("n", "label_a", F.explode(following).alias("label_b"))
     return (
         exploded.groupBy("label_a", "label_b")
         .agg(F.sum("n").alias("visits"))

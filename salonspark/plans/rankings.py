@@ -170,29 +170,25 @@ def monthly_top_client_names(t: SalonTables) -> DataFrame:
 def tied_name_lists(stats: DataFrame) -> DataFrame:
     """Both tie-aware leader lists of every month from one pass over the name statistics.
 
-    The highest procedure count and visit-day count of each month come from a partial aggregate
-    (one row per month), joined back null-safely; only rows tied at either maximum reach the final
-    grouping, where each list keeps its own winners in ascending name order.
+    Each name enters twice, once with its procedures and once with its visit days, and competes for
+    each score on its own.  Only the tied winners reach the final grouping, which lists them in
+    ascending name order.
     """
-    maxes = stats.groupBy(F.col("month_year").alias("max_month")).agg(
-        F.max("procedure_count").alias("max_procedure_count"),
-        F.max("visit_days").alias("max_visit_days"),
-    )
-    joined = stats.join(maxes, stats["month_year"].eqNullSafe(maxes["max_month"]), "inner")
-    by_procs = F.col("procedure_count") == F.col("max_procedure_count")
-    by_days = F.col("visit_days") == F.col("max_visit_days")
-    winners = joined.filter(by_procs | by_days).select(
+    scores = F.array("procedure_count", "visit_days")
+    scored = stats.select("month_year", "client_name", F.posexplode(scores).alias("kind", "score"))
+    by_procs, by_days = F.col("kind") == 0, F.col("kind") == 1
+    winners = top_ties(scored, ["month_year", "kind"], "score").select(
         "month_year",
-        "max_procedure_count",
-        "max_visit_days",
         F.when(by_procs, F.col("client_name")).alias("procedures_leader"),
+        F.when(by_procs, F.col("score")).alias("procedures"),
         F.when(by_days, F.col("client_name")).alias("days_leader"),
+        F.when(by_days, F.col("score")).alias("days"),
     )
     return winners.groupBy("month_year").agg(
         sorted_text_list("procedures_leader").alias("top_clients_by_procedures"),
-        F.max("max_procedure_count").alias("max_procedure_count"),
+        F.max("procedures").alias("max_procedure_count"),
         sorted_text_list("days_leader").alias("top_clients_by_days"),
-        F.max("max_visit_days").alias("max_visit_days"),
+        F.max("days").alias("max_visit_days"),
     )
 
 

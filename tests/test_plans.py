@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from salonspark.plans import daily, monthly, rankings, summary
 from salonspark.sources.parquet import read_tables
+from tests.conftest import data_root
 
 
 def plan(df) -> str:
@@ -42,6 +43,14 @@ def test_summary_reads_priced_rows_once(spark, tiny):
     assert len(priced_scans) == 1
 
 
+def test_summary_reads_the_sessions_twice(spark):
+    # Once for the priced rows and once for the named rows.
+    df = summary.monthly_summary(read_tables(spark, str(data_root() / "sf0.01")))
+    df.write.format("noop").mode("overwrite").save()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet [session_id") == 2
+
+
 def test_claim_history_has_no_window_over_whole_clients(spark, tiny):
     from salonspark.plans import models
 
