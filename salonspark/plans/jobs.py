@@ -242,6 +242,7 @@ def merge_sessions_batch(
     The table is partitioned by ranges of session_id, and only the ranges that the batch reaches are
     read and replaced, each as a whole when the merge has ended.  Rows without session_id replace the
     content of `reject_path`, which belongs to this batch.  Merging a batch again changes nothing.
+    Ranges are swapped one by one at the end: keep a copy of the table if the driver may be lost then.
     Every merge into a table must use the same `ids_per_range`.
     """
     batch = batch.select(*SESSIONS_SCHEMA.names)
