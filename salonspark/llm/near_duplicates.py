@@ -1,15 +1,14 @@
 """Near-duplicate documents by MinHash, with every link confirmed on the full sets of word shingles.
 
-Texts with equal sets form one class, and only classes are compared. Each class is posted under every coordinate
-and value of its MinHash signature. Posting lists are sorted by the coordinates that follow, which puts similar
-signatures side by side, and each entry is paired with its neighbours only: a list of m classes gives about m
-pairs, never all of them. Pairs that agree in enough coordinates are compared exactly. What then stands beside a
-component is also compared with the component's centres.
+Texts with equal sets form one class, and only classes are compared. Classes whose MinHash signatures agree in two
+coordinates meet in a posting list. The lists are laid out so that any two signatures that agree in enough coordinates
+share one. Members of a list are compared, the most typical first, until each such pair has been compared exactly or
+is linked through others. So a large group takes few comparisons, and no link between groups is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,13 @@ WORDS, COORDINATES, MATCHES = 5, 24, 8
 #: Shingles hashed at once, so that a very long text takes no more memory than a short one.
 BLOCK = 1 << 14
 
-#: Neighbours in a posting list that an entry is paired with, and centres of a component.
-NEIGHBOURS, CENTRES = 2, 3
+#: Pairs of coordinates that posting lists are made for. Of MATCHES coordinates, two always fall into the same one of
+#: MATCHES - 1 parts, so pairs within the parts are enough.
+LISTED = [pair for part in range(MATCHES - 1) for pair in combinations(range(part, COORDINATES, MATCHES - 1), 2)]
+
+#: Members of a list that is compared in full at once. For a longer one, links are looked up again after PAIRS for each
+#: member; if that leaves some unlinked, after GROWTH times as many each time.
+SHORT, PAIRS, GROWTH = 6, 4, 32
 
 _RANDOM = np.random.default_rng(5)
 PLACES = _RANDOM.integers(1, 1 << 63, WORDS, np.uint64) | np.uint64(1)
@@ -73,28 +77,43 @@ def summaries(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).alias("doc_id"), summary(text).alias("s")).select("doc_id", "s.*")
 
 
-def neighbours(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (`a` < `b`) of classes that stand close together in a posting list."""
-    following = [F.get("signature", (F.col("coordinate") + k) % COORDINATES) for k in (1, 2, 3)]
-    posted = classes.select("doc_id", "signature", F.posexplode("signature").alias("coordinate", "value"))
-    keys = ["coordinate", "value", "next_1", "next_2", "next_3", F.xxhash64("coordinate", "doc_id")]  # equal entries meet others in each list
-    posted = posted.select("coordinate", "value", *(f.alias(f"next_{k}") for k, f in enumerate(following, 1)), "doc_id")
+def posting_lists(signatures: DataFrame) -> DataFrame:
+    """Distinct lists (`ids`, sorted) of two and more classes that agree in a listed pair of coordinates."""
+    keys = F.array(*(F.xxhash64(F.lit(k), F.get("signature", F.lit(i)), F.get("signature", F.lit(j))) for k, (i, j) in enumerate(LISTED)))
+    posted = signatures.select(F.explode(keys).alias("key"), "doc_id").repartition("key")
+    return posted.groupBy("key").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where(F.size("ids") > 1).select("ids").distinct()
+
+
+def pairs_of_short(lists: DataFrame, signatures: DataFrame) -> DataFrame:
+    """All pairs (`a` < `b`) of the short lists whose signatures agree enough."""
+    each = lists.where(F.size("ids") <= SHORT).select("ids", F.posexplode("ids").alias("at", "a"))
+    pairs = each.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b")).distinct()
+    both = pairs.join(signatures.toDF("a", "one"), "a").join(signatures.toDF("b", "other"), "b")
+    return both.where(matches(F.col("one"), F.col("other")) >= MATCHES).select("a", "b")
 
-    def pair(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            lists, ids = rows[["coordinate", "value"]].to_numpy(), rows["doc_id"].to_numpy()
-            known = 0 if last is None else len(last)
-            for step in range(1, NEIGHBOURS + 1):
-                start = max(known, step)  # pairs of two carried rows have been given out already
-                same = (lists[start:] == lists[start - step : len(lists) - step]).all(axis=1)
-                one, other = ids[start:][same], ids[start - step : len(ids) - step][same]
-                yield pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other)})
-            last = rows.tail(NEIGHBOURS)
 
-    ordered = posted.repartitionByRange(*keys).sortWithinPartitions(*keys).select("coordinate", "value", "doc_id")
-    return ordered.mapInPandas(pair, "a long, b long").distinct()
+def pairs_of_long(rows: pd.DataFrame) -> pd.DataFrame:
+    """The next pairs (`a` < `b`) of a long list that agree enough and are not linked yet.
+
+    Members are taken from place `done` on, each with all that follow, until there are `most` for each member. If some
+    are left, a last row holds the `list` and the place to go on from. First come the members that agree most with
+    the list's commonest values: the original of many copies is one of them.
+    """
+    signatures, ids, roots = np.stack(rows["signature"].to_numpy()), rows["doc_id"].to_numpy(), rows["root"].to_numpy()
+    common = np.array([values[np.argmax(n)] for values, n in (np.unique(column, return_counts=True) for column in signatures.T)])
+    order = np.lexsort((ids, -(signatures == common).sum(axis=1)))
+    signatures, ids, roots = signatures[order], ids[order], roots[order]
+    at, most, n, found = int(rows["done"].iloc[0]), int(rows["most"].iloc[0]) * len(ids), 0, [np.zeros((0, 2), np.int64)]
+    if (roots == roots[0]).all():
+        at = len(ids)
+    while at < len(ids) - 1 and n < most:
+        others = np.flatnonzero(roots[at + 1 :] != roots[at]) + at + 1
+        others = others[(signatures[others] == signatures[at]).sum(axis=1) >= MATCHES]
+        found.append(np.column_stack([np.minimum(ids[at], ids[others]), np.maximum(ids[at], ids[others])]))
+        at, n = at + 1, n + len(others)
+    pairs = pd.DataFrame(np.concatenate(found), columns=["a", "b"]).astype("Int64").assign(list=pd.NA, done=pd.NA)
+    rest = pd.DataFrame({"a": [pd.NA], "b": [pd.NA], "list": [rows["list"].iloc[0]], "done": [at]})
+    return (pd.concat([pairs.astype("object"), rest]) if at < len(ids) - 1 else pairs).astype("Int64")
 
 
 def matches(one: Column, other: Column) -> Column:
@@ -121,23 +140,6 @@ def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFram
     return both.select("a", "b", common.alias("common"), (F.size("one") + F.size("other")).alias("sizes")).where(100 * F.col("common") >= least_percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def pairs_with_centres(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Documents beside a component, paired with its centres.
-
-    In a large group of copies, a much-changed one may be similar enough to the original only, which need not be its
-    neighbour in any list. The original is the member that agrees most with its own neighbours.
-    """
-    placed = pairs
-    for side in ("a", "b"):
-        placed = placed.join(roots.toDF(side, f"root_{side}"), side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    placed = saved(placed.select("a", "b", "matches", "root_a", "root_b"))
-    members = placed.where("root_a = root_b").select(F.col("root_a").alias("root"), F.explode(F.array("a", "b")).alias("node"), "matches")
-    agreeing = members.groupBy("root", "node").agg(F.avg("matches").alias("agreement"))
-    centres = agreeing.groupBy("root", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("part")).agg(F.max_by("node", F.struct("agreement", "node")).alias("centre"))
-    beside = placed.where("root_a <> root_b").select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("root_b").alias("root")), F.struct(F.col("b").alias("node"), F.col("root_a").alias("root")))).alias("x")).select("x.*").distinct()
-    return beside.join(centres, "root").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-
-
 def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` for every document.
 
@@ -149,13 +151,25 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc
     known = saved(summaries(docs, doc_id, text))
     classes = saved(known.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")))
     signatures = classes.select("doc_id", "signature")
-    close = neighbours(signatures).join(signatures.toDF("a", "one"), "a").join(signatures.toDF("b", "other"), "b")
-    pairs = saved(close.select("a", "b", matches(F.col("one"), F.col("other")).alias("matches")).where(F.col("matches") >= MATCHES))
-    sets = full_sets(docs, pairs, doc_id, text)
-    roots = stars(confirmed(pairs, sets, least_percent))
-    more = saved(confirmed(pairs_with_centres(pairs, roots), sets, least_percent))
-    if not more.isEmpty():
-        roots = stars(roots.toDF("a", "b").unionByName(more))
+    lists = saved(posting_lists(signatures))
+    long = lists.where(F.size("ids") > SHORT).select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("doc_id"))
+    long = saved(long.join(signatures, "doc_id"))
+    going = long.select("list", F.lit(0).cast("long").alias("done")).distinct()
+    pairs, roots, most = pairs_of_short(lists, signatures), None, PAIRS
+    while True:
+        members = long.join(going, "list").withColumn("most", F.lit(most))
+        members = members.withColumn("root", F.col("doc_id")) if roots is None else members.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        found = saved(members.groupBy("list").applyInPandas(pairs_of_long, "a long, b long, list long, done long"))
+        pairs = saved(pairs.unionByName(found.where("a is not null").select("a", "b")).distinct())
+        links = confirmed(pairs, full_sets(docs, pairs, doc_id, text), least_percent)
+        if roots is None:
+            roots = stars(links)
+        elif not links.isEmpty():
+            roots = stars(links.unionByName(roots.toDF("a", "b")))
+        going = found.where("list is not null").select("list", "done")
+        if going.isEmpty():
+            break
+        pairs, most = pairs.limit(0), most * GROWTH
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     component = F.coalesce("root", "doc_id")
     return known.join(of_class, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -77,6 +77,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {k: (len(s), root[k], root[k] == k) for k, s in sets.items()}
 
 
+def test_all_copies_of_one_original_are_linked(spark):
+    base, texts = prose(7, 300), []
+    for k in range(3_000):  # each is similar enough to the original, but not to the other copies
+        changed = list(base)
+        for at in random.Random(k).sample(range(0, 300, 5), 8):
+            changed[at] = f"other{k}"
+        texts.append(" ".join(changed))
+    texts.insert(1_500, " ".join(base))
+    rows = near_duplicates.near_duplicates(corpus(spark, texts)).collect()
+    assert len(rows) == 3_001 and {r.component_id for r in rows} == {0} and sum(r.kept for r in rows) == 1
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(k, k + 1) for k in range(10, 60)] + [(100, 99), (5, 5)]
     found = {r.node: r.root for r in stars(spark.createDataFrame(chain, "a long, b long")).collect()}
