@@ -93,6 +93,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, vec_
     kind = whole.schema["vec_id"].dataType
     schema = T.StructType([T.StructField("query_id", kind), T.StructField("vec_id", kind), T.StructField("score", T.LongType())])
     turn = rotation(whole, rows, width or 1)
+    whole = whole.distinct()  # before the shards: copies of a near vector would take the places of others
     asked = whole.where(is_query)
     query_shards, shards = -(-asked.count() // QUERIES) or 1, -(-rows // CANDIDATES) or 1
 

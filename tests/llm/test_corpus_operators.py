@@ -106,6 +106,12 @@ def test_nearest_vectors_equal_all_products(spark):
     assert {tuple(r) for r in rows} == expected
 
 
+def test_repeated_vectors_take_one_place(spark):
+    vectors = [(k, [float(k), 1.0]) for k in range(1, 11)] + [(10, [10.0, 1.0])] * 8
+    rows = vector_search.nearest(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in rows) == [(1, 10), (2, 9), (3, 8), (4, 7), (5, 6)]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, " ".join(["w"] * (1 + k % 40)), "abcd"[min(k % 10, 3)], "x", "y") for k in range(4_000)] + [(9_001, None, None, "x", "y"), (9_002, "a b c", None, "x", "y")]
     docs = spark.createDataFrame(rows, DOCS)
