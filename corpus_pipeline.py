@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salonspark.llm import mixing, near_duplicates, packing, quality_classifier, surrogates
 from salonspark.llm.runs import SURROGATE_KEY, table, tokenizer
-from salonspark.llm.samples import labelled_sample, without_ids
+from salonspark.llm.samples import labelled_sample, saved, small_or_shuffled, without_ids
 from salonspark.llm.words import word_count
 from salonspark.session import work_folder
 
@@ -24,8 +24,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    return without_ids(docs, near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"))
+    """One document of each group of near-duplicates, the one with the smallest id, and one row of it; rows without an id stay."""
+    found = saved(near_duplicates.near_duplicates(docs).select("doc_id", "kept"))
+    left = without_ids(docs, found.where("not kept").select("doc_id"))
+    repeated = saved(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    single = left.join(small_or_shuffled(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(left, repeated).unionByName(single)
 
 
 def private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

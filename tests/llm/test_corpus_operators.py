@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salonspark.llm import licences, mixing, near_duplicates, packing, quality_classifier, quality_rules, surrogates, token_counts, toxicity, vector_search
 from salonspark.llm.components import stars
 from salonspark.llm.runs import tokenizer
@@ -89,6 +90,12 @@ def test_all_copies_of_one_original_are_linked(spark):
     assert len(rows) == 3_001 and {r.component_id for r in rows} == {0} and sum(r.kept for r in rows) == 1
 
 
+def test_one_row_stays_of_each_group(spark):
+    first, second = " ".join(prose(1, 50)), " ".join(prose(2, 50))
+    docs = spark.createDataFrame([(1, first), (1, first), (2, first), (3, second), (None, first), (None, first)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [(0, first), (0, first), (1, first), (3, second)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(k, k + 1) for k in range(10, 60)] + [(100, 99), (5, 5)]
     found = {r.node: r.root for r in stars(spark.createDataFrame(chain, "a long, b long")).collect()}
