@@ -149,9 +149,11 @@ def test_licence_notices_are_found(spark):
     texts = [" ".join(prose(k, 60)) + "\n" + " ".join(prose(k + 500, 30)) for k in range(80)]
     texts[5] += "\nReleased under the MIT License."
     texts[6] = "Licensed under the Apache License, Version 2.0.\n" + texts[6]
+    texts[7] += "\nLicensed under CC BY-NC 4.0."
+    texts[8] += "\nThis data is licensed under the Harbour Data Terms 7."
     docs = corpus(spark, texts + ["The driver lost the license.", None, ""])
     found = licences.licence_notices(docs, *licences.fit(docs)).collect()
-    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(5, 2, "MIT"), (6, 0, "Apache-2.0")}
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(5, 2, "MIT"), (6, 0, "Apache-2.0"), (7, 2, "CC-BY-NC-4.0"), (8, 2, "unknown")}
 
 
 @pytest.fixture(scope="module")
