@@ -145,6 +145,12 @@ def test_surrogates_keep_format_identity_and_difference(spark):
     assert len(set(new[2].text.split())) == 150 and not set(new[2].text.split()) & set(many.split())
 
 
+def test_national_phone_numbers_are_replaced(spark):
+    text = "Call 555-123-4567 or 555.987.6543 now."  # made up for the test
+    new = surrogates.with_surrogates(corpus(spark, [text]), "key").first().text
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \d{3}\.\d{3}\.\d{4} now\.", new) and "123-4567" not in new and "987.6543" not in new
+
+
 def test_licence_notices_are_found(spark):
     texts = [" ".join(prose(k, 60)) + "\n" + " ".join(prose(k + 500, 30)) for k in range(80)]
     texts[5] += "\nReleased under the MIT License."
