@@ -34,7 +34,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     """
     named = Window.orderBy(F.col("source").asc_nulls_last())
     # Sources reach their limit in order of limit per weight. `level` is the share for each unit of weight if exactly
-    # the sources before this one have reached theirs; the first source that its level leaves below decides.
+    # the sources before this one have reached theirs; the greatest level that leaves its source below decides.
     filling = Window.orderBy("limit_per_weight", F.col("source").asc_nulls_last())
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weighted = sizes.withColumn("place", (F.row_number().over(named) - 1) % len(WEIGHTS)).select(
@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         }
     )
     level = (F.col("total") - F.col("spent")) / F.col("left")
-    open_level = F.min_by(F.when(level <= F.col("limit_per_weight"), level), F.when(level <= F.col("limit_per_weight"), F.col("limit_per_weight"))).over(everything)
+    open_level = F.max(F.when(level <= F.col("limit_per_weight"), level)).over(everything)
     return levels.select("source", "source_size", F.least("limit", F.coalesce(open_level, F.lit(0.0)) * F.col("weight")).alias("target"))
 
 

@@ -29,7 +29,8 @@ def frequent_pretokens(docs: DataFrame, text: str = "text") -> list[str]:
     merged = saved(grouped.groupBy("merger").agg(F.expr(f"approx_top_k_accumulate(run, {TRACKED})").alias("sketch")))
     if merged.isEmpty():
         return []
-    top = merged.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
+    # A named group, as the sketch of a partition without rows knows no item type and cannot be written.
+    top = merged.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
     return [item["item"] for item in top.first()["top"] or [] if item["item"]]
 
 

@@ -88,6 +88,29 @@ class PretokenLengths(Cache):
         return sum(map(self.__getitem__, runs)) if runs else self[text]
 
 
+class RunIds(Cache):
+    """Token ids by pre-token run as little-endian 32-bit bytes, for byte-level tokenizers."""
+
+    def __init__(self, tokenizer):
+        super().__init__(self.ids)
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def ids(self, run: str) -> bytes:
+        if run[-1] in ".," and run[-2:-1].isalpha():  # a mark after a letter is a token of its own
+            return self[run[:-1]] + self[run[-1]]
+        if run.removeprefix(" ").isalpha():
+            found = [token.id for token in self.model.tokenize(byte_letters(run))]
+        else:
+            found = self.tokenizer.encode(run, add_special_tokens=False).ids
+        return array("I", found).tobytes()
+
+    def of_text(self, text: str | None) -> bytes:
+        """Ids of a whole text, four bytes each."""
+        if not text:
+            return b""
+        return b"".join(map(self.__getitem__, PRETOKEN.findall(text) or [text]))
+
+
 class WordIds(Cache):
     """Token ids by word as little-endian 32-bit bytes, for tokenizers that drop white space and case."""
 
@@ -127,3 +150,13 @@ def word_ids(definition: Broadcast) -> WordIds:
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordIds:
     return WordIds(load(definition))
+
+
+def run_ids(definition: Broadcast) -> RunIds:
+    """A worker's own lookup, kept from task to task and from job to job."""
+    return _run_ids(definition.value)
+
+
+@lru_cache(maxsize=1)
+def _run_ids(definition: str) -> RunIds:
+    return RunIds(load(definition))
