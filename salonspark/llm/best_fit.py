@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salonspark.llm.tokens import run_ids, shipped_tokenizer
+from salonspark.llm.tokens import byte_level_ids, shipped_tokenizer
 
 #: Tokens that are sorted and placed at once, sequences left open for the next ones, and pieces sent back at once.
 SORTED_TOKENS, OPEN, BATCH_PIECES = 1 << 21, 512, 2_000
@@ -128,7 +128,7 @@ def packed(documents: Iterable[tuple[object, bytes]], limits: Limits) -> Iterato
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Sequences within the limits that hold every document, each ended by `end_id`.
+    """Sequences within the limits that hold every document, each ended by `end_id`; for byte-level tokenizers.
 
     One row per piece: `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, `ids`
     (little-endian unsigned 32-bit numbers), `sequence_id` and `offset` in the sequence. Only documents longer than a
@@ -142,9 +142,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits, doc_
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), *(T.StructField(n, types.get(n, T.LongType())) for n in names)])
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs = run_ids(definition)
+        encoder = byte_level_ids(definition)
         documents = (
-            (None if pd.isna(doc) else doc, runs.of_text(content) + end)
+            (None if pd.isna(doc) else doc, encoder.of_text(content) + end)
             for batch in batches
             for doc, content in zip(batch["doc_id"].astype(object), batch["text"], strict=True)
         )

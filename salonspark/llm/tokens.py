@@ -22,6 +22,9 @@ CACHE_ENTRIES = 350_000
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
+#: Where byte-level tokenizers split a text: English endings, then words, numbers and signs with the blank before them.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 class Cache(dict):
     """Values by key, made at first sight with `make`, in bounded memory."""
@@ -88,27 +91,27 @@ class PretokenLengths(Cache):
         return sum(map(self.__getitem__, runs)) if runs else self[text]
 
 
-class RunIds(Cache):
-    """Token ids by pre-token run as little-endian 32-bit bytes, for byte-level tokenizers."""
+class ByteLevelIds:
+    """Token ids of whole texts for byte-level tokenizers, by an encoder that is faster than the tokenizer's own.
+
+    It has the same vocabulary, whose ids stand in the order of the merges, and splits texts alike.
+    """
 
     def __init__(self, tokenizer):
-        super().__init__(self.ids)
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        import tiktoken
 
-    def ids(self, run: str) -> bytes:
-        if run[-1] in ".," and run[-2:-1].isalpha():  # a mark after a letter is a token of its own
-            return self[run[:-1]] + self[run[-1]]
-        if run.removeprefix(" ").isalpha():
-            found = [token.id for token in self.model.tokenize(byte_letters(run))]
-        else:
-            found = self.tokenizer.encode(run, add_special_tokens=False).ids
-        return array("I", found).tobytes()
+        added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        letters = {letter: bytes([value]) for value, letter in BYTE_LETTERS.items()}
+        ranks = {b"".join(map(letters.__getitem__, word)): number for word, number in tokenizer.get_vocab(with_added_tokens=False).items() if word not in added}
+        self.tokenizer = tokenizer
+        self.encoder = tiktoken.Encoding("shipped", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def of_text(self, text: str | None) -> bytes:
         """Ids of a whole text, four bytes each."""
-        if not text:
-            return b""
-        return b"".join(map(self.__getitem__, PRETOKEN.findall(text) or [text]))
+        try:
+            return self.encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # blanks by the hundred thousand are too long for the encoder's pattern
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class WordIds(Cache):
@@ -152,11 +155,11 @@ def _word_ids(definition: str) -> WordIds:
     return WordIds(load(definition))
 
 
-def run_ids(definition: Broadcast) -> RunIds:
-    """A worker's own lookup, kept from task to task and from job to job."""
-    return _run_ids(definition.value)
+def byte_level_ids(definition: Broadcast) -> ByteLevelIds:
+    """A worker's own encoder, kept from task to task and from job to job."""
+    return _byte_level_ids(definition.value)
 
 
 @lru_cache(maxsize=1)
-def _run_ids(definition: str) -> RunIds:
-    return RunIds(load(definition))
+def _byte_level_ids(definition: str) -> ByteLevelIds:
+    return ByteLevelIds(load(definition))

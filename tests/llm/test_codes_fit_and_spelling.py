@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salonspark.llm import best_fit, spelling, token_counts, vector_codes
 from salonspark.llm.runs import tokenizer
 
-ODD_TEXTS = [None, "", " \n\t ", "one", "naïve  café x\n\n\n end ", "don't <|endoftext|>  <|endoftext|> a\x1cb", "a" * 5_000, "Größe 12.5, " * 900]
+ODD_TEXTS = [None, "", " \n\t ", "one", "naïve  café x\n\n\n end ", "don't <|endoftext|>  <|endoftext|> a\x1cb", "a" * 5_000, "Größe 12.5, " * 900, "a" + "\n" * 300_000]
 
 
 def plain_codebooks(rows, rounds):
