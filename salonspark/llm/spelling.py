@@ -9,10 +9,13 @@ alike, the word whose third bigram is the rarer one finds its pivot in the other
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +31,28 @@ SHORTEST = 6
 COUNTED_BIGRAMS = 20_000
 
 #: Different words that a task counts before it passes them on.
-COUNTED_AT_ONCE = 250_000
+COUNTED_AT_ONCE = 50_000
 
 
 def word_counts(docs: DataFrame, least: int, text: str = "text") -> DataFrame:
     """`word` and `n` of all words of SHORTEST letters or more that occur at least `least` times in all texts."""
     word = re.compile(f"[{LETTERS}]{{{SHORTEST},}}")
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counts(found: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for batch in batches:
-            for content in batch["text"].dropna():
-                found.update(word.findall(content.encode().lower().decode()))  # bytes lower A-Z alone
+            for content in batch.column(0):
+                if content.is_valid:
+                    found.update(word.findall(content.as_py().encode().lower().decode()))  # bytes lower A-Z alone
                 if len(found) >= COUNTED_AT_ONCE:
-                    yield pd.DataFrame(found.items(), columns=["word", "n"])
+                    yield counts(found)
                     found.clear()
-        yield pd.DataFrame(found.items(), columns=["word", "n"])
+        yield counts(found)
 
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
+    counted = docs.select(text).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -94,13 +101,19 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda k: F.substring("word", k, F.lit(2)))).alias("gram"))
     counts = {row["gram"]: row["count"] for row in grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(COUNTED_BIGRAMS).collect()}
 
-    @F.pandas_udf("asked array<string>, listed array<string>")
-    def keys(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([lookups(word, counts) for word in batch], columns=["asked", "listed"])
+    @F.arrow_udf("asked array<long>, listed array<long>")
+    def keys(batch: pa.Array) -> pa.Array:
+        values, ends = (array("Q"), array("Q")), ([0], [0])
+        for word in batch:
+            for side, found in enumerate(lookups(word.as_py(), counts)):
+                values[side].extend(map(xxhash.xxh3_64_intdigest, found))
+                ends[side].append(len(values[side]))
+        lists = [pa.ListArray.from_arrays(pa.array(end, pa.int32()), pa.array(np.array(value, np.uint64).view(np.int64))) for value, end in zip(values, ends, strict=True)]
+        return pa.StructArray.from_arrays(lists, ["asked", "listed"])
 
     keyed = saved(words.select("word", "n", keys("word").alias("keys")))
-    asked = keyed.select(F.explode("keys.asked").alias("key"), "word", "n").withColumn("key", F.xxhash64("key"))
-    listed = keyed.select(F.explode("keys.listed").alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n")).withColumn("key", F.xxhash64("key"))
+    asked = keyed.select(F.explode("keys.asked").alias("key"), "word", "n")
+    listed = keyed.select(F.explode("keys.listed").alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     found = asked.join(listed, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
     return found.unionByName(found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))).distinct()
 
