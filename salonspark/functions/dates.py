@@ -47,6 +47,11 @@ def iso_day(date: Column | str) -> Column:
     return F.when(d.rlike(ISO_DAY_PATTERN), F.try_to_date(d, "yyyy-MM-dd"))
 
 
+def any_day(date: Column | str) -> Column:
+    """The date text, outer spaces removed, read as `D.M.YYYY` or `YYYY-MM-DD` of a real day, else null."""
+    return F.coalesce(lenient_day(date), iso_day(F.trim(_col(date))))
+
+
 def calendar_month(day: Column | str) -> Column:
     """`YYYY-MM` of a date column."""
     return F.date_format(_col(day), "yyyy-MM")

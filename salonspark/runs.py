@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salonspark.plans import (
     approx,
+    bookings,
     claims,
+    clean_tables,
     clients,
+    corrections,
     daily,
+    erasure,
     insights,
     jobs,
     models,
     monthly,
+    offers,
     presentation,
     quality,
     rankings,
@@ -278,6 +283,26 @@ def claims_comment_terms(spark: SparkSession, folder: str) -> DataFrame:
     return claims.claims_comment_terms(read_tables(spark, folder))
 
 
+def missed_bookings_recovery(spark: SparkSession, folder: str, span: int = 30) -> DataFrame:
+    return bookings.missed_bookings_recovery(read_tables(spark, folder), span)
+
+
+def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return bookings.reminder_effect(read_table(spark, folder, "claims"), read_table(spark, folder, "reminders"))
+
+
+def service_recommendations(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return offers.service_recommendations(read_tables(spark, folder), k)
+
+
+def revenue_correction_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.revenue_correction_bridge(read_tables(spark, folder))
+
+
+def monthly_summary_changes(spark: SparkSession, folder: str, known_at: str = "2025-10-01 00:00:00") -> DataFrame:
+    return corrections.monthly_summary_changes(read_tables(spark, folder), known_at)
+
+
 # --- jobs that write tables -----------------------------------------------------------------
 
 
@@ -297,6 +322,20 @@ def sessions_validation_quarantine(
     return jobs.read_validated_sessions(spark, quarantine)
 
 
+def clean_star_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes clean linked sessions, price list and client list, and returns the clean sessions."""
+    return clean_tables.load_clean_tables(spark, read_tables(spark, folder), target or work_folder(spark, "clean_tables"))
+
+
+def expired_client_data_erasure(
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: str = "2024-01-01 00:00:00"
+) -> DataFrame:
+    """Writes cards, requests and reminders without the personal text of clients long gone; returns the log."""
+    t, reminders = read_tables(spark, folder), read_table(spark, folder, "reminders")
+    root = target or work_folder(spark, "erasure")
+    return erasure.erase_expired_clients(spark, t.clients, t.sessions, t.claims, reminders, root, cutoff)
+
+
 # --- approximate reports --------------------------------------------------------------------
 
 

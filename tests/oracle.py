@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("sessions", "procedures", "client_cards", "claims")
+TABLES = ("sessions", "procedures", "client_cards", "claims", "reminders")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
