@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salonspark.functions.dates import month_key
+from salonspark.functions.dates import month_key, month_order
 from salonspark.functions.metrics import hours, money, revenue_per_hour
 from salonspark.operators.joins import priced_rows
 from salonspark.tables import SalonTables
@@ -37,7 +37,7 @@ def monthly_base(t: SalonTables) -> DataFrame:
     )
 
 
-def monthly_analysis(t: SalonTables) -> DataFrame:
+def monthly_analysis(t: SalonTables, chronological: bool = False) -> DataFrame:
     """Monthly revenue, minutes worked, distinct clients, procedures and revenue per hour."""
     base = monthly_base(t)
     return base.select(
@@ -47,10 +47,10 @@ def monthly_analysis(t: SalonTables) -> DataFrame:
         "unique_clients",
         "total_procedures",
         revenue_per_hour("revenue", "total_minutes").alias("revenue_per_hour"),
-    ).orderBy(F.col("month_year").asc_nulls_first())
+    ).orderBy(*month_order("month_year", chronological))
 
 
-def work_time_analysis(t: SalonTables) -> DataFrame:
+def work_time_analysis(t: SalonTables, chronological: bool = False) -> DataFrame:
     """Monthly minutes, hours, procedures, mean procedure length, revenue and revenue per hour."""
     base = monthly_base(t)
     return base.select(
@@ -61,7 +61,7 @@ def work_time_analysis(t: SalonTables) -> DataFrame:
         F.round("avg_duration", 2).alias("avg_procedure_minutes"),
         money("revenue").alias("total_revenue"),
         revenue_per_hour("revenue", "total_minutes").alias("revenue_per_hour"),
-    ).orderBy(F.col("month_year").asc_nulls_first())
+    ).orderBy(*month_order("month_year", chronological))
 
 
 PRICED_MONTH_ROWS_SQL = """

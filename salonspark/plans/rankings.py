@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salonspark.functions.dates import month_key
+from salonspark.functions.dates import month_key, month_order
 from salonspark.functions.metrics import money
 from salonspark.operators.joins import with_client_names
 from salonspark.operators.ranking import positions, sorted_text_list, top_one, top_ties
@@ -49,10 +49,10 @@ def _procedure_output(df: DataFrame) -> DataFrame:
     )
 
 
-def top_procedure_monthly(t: SalonTables, by: str = "count") -> DataFrame:
+def top_procedure_monthly(t: SalonTables, by: str = "count", chronological: bool = False) -> DataFrame:
     """The price-list entry of each month with the highest count (`by='count'`) or revenue."""
     winners = top_one(procedure_month_stats(t), ["month_year"], procedure_order(by))
-    return _procedure_output(winners).orderBy(F.col("month_year").asc_nulls_first())
+    return _procedure_output(winners).orderBy(*month_order("month_year", chronological))
 
 
 def top_procedure_by_revenue(t: SalonTables) -> DataFrame:
@@ -76,7 +76,7 @@ def procedure_month_ranking(t: SalonTables) -> DataFrame:
     )
 
 
-def popular_procedure_type(t: SalonTables) -> DataFrame:
+def popular_procedure_type(t: SalonTables, chronological: bool = False) -> DataFrame:
     """The service label (exact text) with the most procedures in each month; ties to the smallest."""
     rows = priced_month_rows(t, ("type_procedure",))
     per_label = rows.groupBy("month_year", "type_procedure").agg(F.count("session_id").alias("procedure_count"))
@@ -84,7 +84,7 @@ def popular_procedure_type(t: SalonTables) -> DataFrame:
     return (
         top_one(per_label, ["month_year"], order)
         .select("month_year", "type_procedure")
-        .orderBy(F.col("month_year").asc_nulls_first())
+        .orderBy(*month_order("month_year", chronological))
     )
 
 
@@ -122,7 +122,7 @@ def client_month_activity_report(t: SalonTables) -> DataFrame:
     )
 
 
-def top_client_monthly(t: SalonTables, by: str = "visits") -> DataFrame:
+def top_client_monthly(t: SalonTables, by: str = "visits", chronological: bool = False) -> DataFrame:
     """The client card of each month with the most visit days (`by='visits'`) or the highest spend."""
     score = "visit_days" if by == "visits" else "spent"
     order = [F.col(score).desc_nulls_last(), *_client_tiebreak()]
@@ -133,7 +133,7 @@ def top_client_monthly(t: SalonTables, by: str = "visits") -> DataFrame:
         "client_name",
         F.col("visit_days").alias("visit_count"),
         money("spent").alias("total_spent"),
-    ).orderBy(F.col("month_year").asc_nulls_first())
+    ).orderBy(*month_order("month_year", chronological))
 
 
 def top_client_by_spending(t: SalonTables) -> DataFrame:
@@ -192,23 +192,23 @@ def tied_name_lists(stats: DataFrame) -> DataFrame:
     )
 
 
-def top_clients_by_procedures(t: SalonTables, stats: DataFrame | None = None) -> DataFrame:
+def top_clients_by_procedures(t: SalonTables, stats: DataFrame | None = None, chronological: bool = False) -> DataFrame:
     """Every client name tied for the most procedures in each month, as one sorted list."""
     stats = stats if stats is not None else name_month_stats(t)
     return (
         tied_name_lists(stats)
         .select("month_year", "top_clients_by_procedures", "max_procedure_count")
-        .orderBy(F.col("month_year").asc_nulls_first())
+        .orderBy(*month_order("month_year", chronological))
     )
 
 
-def top_clients_by_days(t: SalonTables, stats: DataFrame | None = None) -> DataFrame:
+def top_clients_by_days(t: SalonTables, stats: DataFrame | None = None, chronological: bool = False) -> DataFrame:
     """Every client name tied for the most visit days in each month, as one sorted list."""
     stats = stats if stats is not None else name_month_stats(t)
     return (
         tied_name_lists(stats)
         .select("month_year", "top_clients_by_days", "max_visit_days")
-        .orderBy(F.col("month_year").asc_nulls_first())
+        .orderBy(*month_order("month_year", chronological))
     )
 
 

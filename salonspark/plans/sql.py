@@ -21,8 +21,13 @@ ORDER BY 1
 """
 
 
+# White space and comments between words.
+_GAP = r"(?:\s|--[^\n]*(?:\n|\Z)|/\*.*?\*/)"
+_OWN_WITH = re.compile(rf"{_GAP}*WITH{_GAP}+(RECURSIVE{_GAP}+)?", re.IGNORECASE | re.DOTALL)
+
+
 def sql_over_tables(spark: SparkSession, t: SalonTables, statement: str) -> DataFrame:
-    """The result of a SELECT statement, which may begin with its own WITH clause.
+    """The result of a SELECT statement, which may begin with comments and its own WITH clause, recursive or not.
 
     The tables come first in the statement's WITH clause, over views whose names nobody else uses and which are
     dropped once the statement is resolved. Views of the caller stay as they are and can be used too.
@@ -32,11 +37,13 @@ def sql_over_tables(spark: SparkSession, t: SalonTables, statement: str) -> Data
         frames["claims"] = t.claims
     views = {name: f"{name}_{uuid.uuid4().hex}" for name in frames}
     named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
-    own = re.match(r"\s*WITH\s+", statement, re.IGNORECASE)
+    own = _OWN_WITH.match(statement)
     try:
         for name, view in views.items():
             frames[name].createTempView(view)
-        return spark.sql(f"WITH {named}, {statement[own.end():]}" if own else f"WITH {named} {statement}")
+        if own:
+            return spark.sql(f"WITH {'RECURSIVE ' if own[1] else ''}{named}, {statement[own.end():]}")
+        return spark.sql(f"WITH {named} {statement}")
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salonspark.functions.dates import calendar_month, instant_wall_clock, lenient_day, month_key, strict_day, wall_clock_instant
 from salonspark.operators.joins import PRICE_LIST_BROADCAST_ROWS, bounded_broadcast
 from salonspark.plans import daily
-from salonspark.plans.jobs import append_to_month_store, read_month_store, refresh_summary_months, touched_months
+from salonspark.plans.jobs import append_to_month_store, read_month_store, refresh_summary_months, stored_month, touched_months
 from salonspark.tables import SESSIONS_SCHEMA, SalonTables
 
 
@@ -52,7 +52,7 @@ def refresh_daily_revenue_months(
     empty_clients = spark.createDataFrame([], "client_id bigint, client_name string")
     rows = daily.daily_total_revenue(SalonTables(sessions, procedures, empty_clients))
     (
-        rows.withColumn("month_partition", month_key("date"))
+        rows.withColumn("month_partition", stored_month(month_key("date")))
         .repartition("month_partition")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

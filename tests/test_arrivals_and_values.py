@@ -2,18 +2,20 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from salonspark.functions.text import amount_status, amount_value
-from salonspark.plans import jobs, summary
+from salonspark.plans import jobs, monthly, rankings, summary
 from salonspark.plans.sql import sql_over_tables
 from salonspark.sources.delimited import encode_cp1251, infer_column_types
 from salonspark.sources.parquet import read_tables
 from salonspark.streaming import ingest
 from salonspark.streaming import jobs as streams
-from salonspark.tables import SESSIONS_SCHEMA, SalonTables
+from salonspark.tables import PROCEDURES_SCHEMA, SESSIONS_SCHEMA, SalonTables
+from tests.fixture import fixture_tables
 from tests.test_jobs import same_rows
 
 
@@ -75,6 +77,39 @@ def test_sql_names_tables_and_may_hold_braces(spark, salon):
     spark.catalog.dropTempView("sessions")
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "-- all rows\nWITH s AS (SELECT * FROM sessions) SELECT count(*) AS n FROM s",
+        "/* with\n a note */ SELECT count(*) AS n FROM sessions -- end",
+        "with /* steps */ recursive t(k) AS (SELECT 1 UNION ALL SELECT k + 1 FROM t WHERE k < (SELECT 16)) SELECT max(k) AS n FROM t, (SELECT count(*) FROM sessions)",
+    ],
+)
+def test_statements_with_comments_and_recursion(spark, statement):
+    assert sql_over_tables(spark, fixture_tables(spark), statement).first().n == 16
+
+
+def test_reports_in_calendar_order(spark):
+    months = lambda df: [row.month_year for row in df.collect()]
+    t, text, calendar = fixture_tables(spark), ["01.2025", "02.2025", "12.2024"], ["12.2024", "01.2025", "02.2025"]
+    for report in (monthly.monthly_analysis, monthly.work_time_analysis, summary.monthly_summary, rankings.top_procedure_monthly, rankings.popular_procedure_type):
+        assert months(report(t)) == text
+        assert months(report(t, chronological=True)) == calendar
+    assert months(rankings.top_client_monthly(t, chronological=True))[0] == "12.2024"
+
+
+def test_streamed_days_without_a_month_stay_apart(spark, scratch_dir):
+    # null and very short date texts have no month characters; each comes in a batch of its own
+    landing = f"{scratch_dir}/landing"
+    for dates in ([None, "05.01.2025"], ["5.1"], [None]):
+        session_rows(spark, dates).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(SESSIONS_SCHEMA).parquet(landing)
+        prices = spark.createDataFrame([(3, "a", Decimal("10"), 60)], PROCEDURES_SCHEMA)
+        streams.stream_daily_revenue(stream, prices, f"{scratch_dir}/store", f"{scratch_dir}/daily", f"{scratch_dir}/checkpoint")
+    found = {r.date: r.total_daily_revenue for r in streams.read_daily_revenue_result(spark, f"{scratch_dir}/daily").collect()}
+    assert found == {None: 20.0, "05.01.2025": 10.0, "5.1": 10.0}
+
+
 def test_amounts_and_long_numbers(spark):
     texts = spark.createDataFrame([("1500\n",), ("12345678901234567890",), ("1500,50",)], "amount string")
     assert [tuple(r) for r in texts.select(amount_status("amount"), amount_value("amount").cast("double")).collect()] == [("bad", None), ("bad", None), ("ok", 1500.5)]
