@@ -1,42 +1,50 @@
 """Near-duplicate documents by MinHash, with every link confirmed on the full sets of word shingles.
 
-Texts with equal sets form one class, and only classes are compared. Classes whose MinHash signatures agree in two
-coordinates meet in a posting list. The lists are laid out so that any two signatures that agree in enough coordinates
-share one. Members of a list are compared, the most typical first, until each such pair has been compared exactly or
-is linked through others. So a large group takes few comparisons, and no link between groups is missed.
+Texts with equal sets form one class, and only classes are compared. Each class is posted under the values of its
+signature, rare values first. Two signatures that agree in enough coordinates always share one of the first few, so
+the common values need no list. Inside a list, the most typical member is compared with all others, then the next one
+with those not linked yet: a large group takes few comparisons. A longer sketch sorts out pairs that are only
+half alike, and each document brings its best partner alone to the full comparison. Lists that still hold several groups
+are gone through again, in the end pair by pair with sketches eight times as long, so no link is missed that these show.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salonspark.llm.components import stars
 from salonspark.llm.samples import saved, small_or_shuffled
 
-#: Words of a shingle, coordinates of a signature, and those in which a pair must agree to be compared.
-#: A pair with a similarity of 0.75 agrees in fewer than 8 of 24 once in some 100,000 times.
-WORDS, COORDINATES, MATCHES = 5, 24, 8
+#: Words of a shingle.
+WORDS = 5
+
+#: Coordinates that classes are posted under, those of the sketches that all documents have (a byte each), and those of
+#: the sketches that settle what is left.
+COORDINATES, SKETCH, LONG_SKETCH = 24, 128, 1_024
 
 #: Shingles hashed at once, so that a very long text takes no more memory than a short one.
-BLOCK = 1 << 14
+BLOCK = 1 << 12
+
+#: Buckets in which values are counted to tell rare from common ones.
+BUCKETS = 1 << 16
 
-#: Pairs of coordinates that posting lists are made for. Of MATCHES coordinates, two always fall into the same one of
-#: MATCHES - 1 parts, so pairs within the parts are enough.
-LISTED = [pair for part in range(MATCHES - 1) for pair in combinations(range(part, COORDINATES, MATCHES - 1), 2)]
+#: Members of a list that meet in one task; a longer list is cut into blocks, and every two blocks meet.
+TOGETHER = 8_192
 
-#: Members of a list that is compared in full at once. For a longer one, links are looked up again after PAIRS for each
-#: member; if that leaves some unlinked, after GROWTH times as many each time.
-SHORT, PAIRS, GROWTH = 6, 4, 32
+#: Times that the lists are gone through with one partner for each document, before all pairs are taken.
+TURNS = 2
 
 _RANDOM = np.random.default_rng(5)
 PLACES = _RANDOM.integers(1, 1 << 63, WORDS, np.uint64) | np.uint64(1)
-FACTORS = _RANDOM.integers(1, 1 << 63, COORDINATES, np.uint64) | np.uint64(1)
+FACTORS = _RANDOM.integers(1, 1 << 63, LONG_SKETCH, np.uint64) | np.uint64(1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -57,80 +65,184 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed(sums + np.uint64(span)))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """Smallest value of the set under each of the signature's hash functions."""
-    least = [mixed(hashes[start : start + BLOCK, None] * FACTORS).min(axis=0) for start in range(0, len(hashes), BLOCK)]
-    return (np.min(least, axis=0) >> np.uint64(33)).astype(np.int32)
+def matches(coordinates: int, least_percent: int) -> int:
+    """Coordinates in which two sets agree that are just similar enough, but for one pair in some 100,000."""
+    share = least_percent / 100
+    return max(1, int(coordinates * share - 4.3 * (coordinates * share * (1 - share)) ** 0.5))
+
+
+def least_values(hashes: np.ndarray, coordinates: int) -> np.ndarray:
+    """Smallest value of the set under each of the first hash functions, as numbers of 31 bits."""
+    least = np.full(coordinates, np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(hashes), BLOCK):
+        values = hashes[start : start + BLOCK, None] * FACTORS[:coordinates]
+        values ^= values >> np.uint64(32)
+        values *= PLACES[0]
+        np.minimum(least, values.min(axis=0), out=least)
+    return (least >> np.uint64(33)).astype(np.int32)
 
 
 def summaries(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """`doc_id`, `n_shingles`, `digest` of the set and `signature` of every document; null digests for empty ones."""
+    """`doc_id`, `n_shingles`, `digest` of the set, `signature` and `sketch` of every document; nulls for empty ones."""
 
-    @F.pandas_udf("n_shingles long, digest binary, signature array<int>")
+    @F.pandas_udf("n_shingles long, digest binary, signature array<int>, sketch binary")
     def summary(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for content in texts:
             found = shingles(content)
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found)) if len(found) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"])
+            if len(found):
+                least = least_values(found, SKETCH)
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), least[:COORDINATES], least.astype(np.uint8).tobytes()))
+            else:
+                rows.append((0, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "sketch"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), summary(text).alias("s")).select("doc_id", "s.*")
 
 
-def posting_lists(signatures: DataFrame) -> DataFrame:
-    """Distinct lists (`ids`, sorted) of two and more classes that agree in a listed pair of coordinates."""
-    keys = F.array(*(F.xxhash64(F.lit(k), F.get("signature", F.lit(i)), F.get("signature", F.lit(j))) for k, (i, j) in enumerate(LISTED)))
-    posted = signatures.select(F.explode(keys).alias("key"), "doc_id").repartition("key")
-    return posted.groupBy("key").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where(F.size("ids") > 1).select("ids").distinct()
+def value_keys(signatures: pa.Array) -> np.ndarray:
+    """One number for each coordinate and its value, a row for each signature."""
+    values = signatures.flatten().to_numpy(zero_copy_only=False).astype(np.uint64).reshape(-1, COORDINATES)
+    return mixed(values + (np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(32)))
+
+
+def bucket_of(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def bucket_counts(classes: DataFrame) -> np.ndarray:
+    """How many values of all signatures fall into each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            counts += np.bincount(bucket_of(value_keys(batch.column(0))).ravel(), minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    found = classes.select("signature").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def posting_lists(classes: DataFrame, least_percent: int) -> DataFrame:
+    """`list`, its number of `members` and their `doc_id`s, for lists of two and more; of lists with equal members, one."""
+    counts = classes.sparkSession.sparkContext.broadcast(bucket_counts(classes))
+    posted_under = COORDINATES - matches(COORDINATES, least_percent) + 1
 
+    @F.arrow_udf("array<long>")
+    def rarest(signatures: pa.Array) -> pa.Array:
+        keys = value_keys(signatures)
+        order = np.lexsort((keys, counts.value[bucket_of(keys)]))[:, :posted_under]
+        first = np.take_along_axis(keys, order, 1).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * first.shape[1], pa.int32()), pa.array(first.ravel()))
 
-def pairs_of_short(lists: DataFrame, signatures: DataFrame) -> DataFrame:
-    """All pairs (`a` < `b`) of the short lists whose signatures agree enough."""
-    each = lists.where(F.size("ids") <= SHORT).select("ids", F.posexplode("ids").alias("at", "a"))
-    pairs = each.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b")).distinct()
-    both = pairs.join(signatures.toDF("a", "one"), "a").join(signatures.toDF("b", "other"), "b")
-    return both.where(matches(F.col("one"), F.col("other")) >= MATCHES).select("a", "b")
+    posted = classes.select("doc_id", F.explode(rarest("signature")).alias("list")).repartition("list")
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"x{k}") for k in range(2)]
+    lists = posted.groupBy("list").agg(F.count("*").alias("members"), *members).where("members > 1")
+    single = lists.groupBy("members", "x0", "x1").agg(F.min("list").alias("list")).select("list", "members")
+    return posted.join(single, "list")
 
 
-def pairs_of_long(rows: pd.DataFrame) -> pd.DataFrame:
-    """The next pairs (`a` < `b`) of a long list that agree enough and are not linked yet.
+def partners(ids: np.ndarray, roots: np.ndarray, sketches: np.ndarray, least_percent: int, turn: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Members of a list that are alike to another one, that one, and in how many coordinates, if no links join them yet.
 
-    Members are taken from place `done` on, each with all that follow, until there are `most` for each member. If some
-    are left, a last row holds the `list` and the place to go on from. First come the members that agree most with
-    the list's commonest values: the original of many copies is one of them.
+    First come those that agree most with the list's commonest values: the original of many copies is one of them.
+    Each `turn` begins with another one. Before the last turn, members found alike count as joined.
     """
-    signatures, ids, roots = np.stack(rows["signature"].to_numpy()), rows["doc_id"].to_numpy(), rows["root"].to_numpy()
-    common = np.array([values[np.argmax(n)] for values, n in (np.unique(column, return_counts=True) for column in signatures.T)])
-    order = np.lexsort((ids, -(signatures == common).sum(axis=1)))
-    signatures, ids, roots = signatures[order], ids[order], roots[order]
-    at, most, n, found = int(rows["done"].iloc[0]), int(rows["most"].iloc[0]) * len(ids), 0, [np.zeros((0, 2), np.int64)]
-    if (roots == roots[0]).all():
-        at = len(ids)
-    while at < len(ids) - 1 and n < most:
-        others = np.flatnonzero(roots[at + 1 :] != roots[at]) + at + 1
-        others = others[(signatures[others] == signatures[at]).sum(axis=1) >= MATCHES]
-        found.append(np.column_stack([np.minimum(ids[at], ids[others]), np.maximum(ids[at], ids[others])]))
-        at, n = at + 1, n + len(others)
-    pairs = pd.DataFrame(np.concatenate(found), columns=["a", "b"]).astype("Int64").assign(list=pd.NA, done=pd.NA)
-    rest = pd.DataFrame({"a": [pd.NA], "b": [pd.NA], "list": [rows["list"].iloc[0]], "done": [at]})
-    return (pd.concat([pairs.astype("object"), rest]) if at < len(ids) - 1 else pairs).astype("Int64")
-
-
-def matches(one: Column, other: Column) -> Column:
-    """Coordinates in which two signatures agree."""
-    return F.size(F.filter(F.zip_with(one, other, lambda x, y: x == y), lambda same: same))
-
-
-def full_sets(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    short, needed = sketches[:, :SKETCH], matches(sketches.shape[1], least_percent)
+    common = np.bincount((short + np.arange(SKETCH) * 256).ravel(), minlength=SKETCH * 256).reshape(SKETCH, 256).argmax(axis=1)
+    order = np.roll(np.lexsort((ids, -(short == common).sum(axis=1))), -turn)
+    ids, groups, sketches = ids[order], roots[order], sketches[order]
+    for at in range(len(ids) - 1):
+        others = np.flatnonzero(groups[at + 1 :] != groups[at]) + at + 1
+        agreed = (sketches[others] == sketches[at]).sum(axis=1)
+        others, agreed = others[agreed >= needed], agreed[agreed >= needed]
+        if len(others):
+            yield ids[others], ids[at], agreed
+            if turn < TURNS:
+                groups = np.where(np.isin(groups, groups[others]), groups[at], groups)
+        if (groups == groups[0]).all():
+            break
+
+
+def compare_lists(least_percent: int, turn: int, members_only: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Goes through lists whose rows come one list after another, and gives `doc_id`, `partner` and `agreed` of alike members.
+
+    With `members_only`, each member that has a partner is named once for a list, with itself as partner.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = rest
+            if batch is not None and batch.num_rows:
+                sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                rows = (*(batch.column(k).to_numpy() for k in range(3)), sketches)
+                rows = rows if rest is None else tuple(map(np.concatenate, zip(rest, rows, strict=True)))
+            if rows is None:
+                continue
+            starts = [0, *(np.flatnonzero(np.diff(rows[0])) + 1)]
+            ends = [*starts[1:], len(rows[0])]
+            if batch is not None:  # the last list may go on in the next batch
+                rest = tuple(column[starts[-1] :] for column in rows)
+                starts, ends = starts[:-1], ends[:-1]
+            found = []
+            for start, end in zip(starts, ends, strict=True):
+                alike = list(partners(*(column[start:end] for column in rows[1:]), least_percent, turn))
+                if alike and members_only:
+                    members = np.unique(np.concatenate([np.append(ids, partner) for ids, partner, _ in alike]))
+                    alike = [(members, members, members)]
+                found += alike
+            if found:
+                columns = [np.concatenate([np.broadcast_to(f[k], f[0].shape) for f in found]).astype(np.int64) for k in range(3)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc_id", "partner", "agreed"])
+
+    return run
+
+
+def alike_members(rows: DataFrame, sketches: DataFrame, least_percent: int, turn: int, members_only: bool = False) -> DataFrame:
+    """`doc_id`, `partner` and `agreed` of members (`list`, `members`, `doc_id`, `root`) whose sketches are alike."""
+    blocks = F.ceil(F.col("members") / TOGETHER)
+    dealt = rows.join(sketches, "doc_id").select("*", F.pmod(F.xxhash64("doc_id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    meeting = F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")
+    sides = dealt.select(meeting, F.col("doc_id").cast("long"), F.col("root").cast("long"), "sketch").repartition("meeting").sortWithinPartitions("meeting")
+    return sides.mapInArrow(compare_lists(least_percent, turn, members_only), "doc_id long, partner long, agreed long")
+
+
+def candidates(texts: DataFrame, lists: DataFrame, classes: DataFrame, roots: DataFrame | None, least_percent: int, turn: int) -> DataFrame:
+    """Pairs (`a`, `b`) to compare in full, from lists whose members are not all linked.
+
+    Each document has one pair, with its best partner; in the last turn it has all that its long sketch leaves.
+    """
+    rows, sketches = lists.withColumn("root", F.col("doc_id")), classes.select("doc_id", "sketch")
+    if roots is not None:
+        rows = saved(lists.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+        rows = rows.join(rows.groupBy("list").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("list"), "list")
+    if turn < TURNS:
+        found = alike_members(rows, sketches, least_percent, turn).groupBy("doc_id").agg(F.max_by("partner", F.struct("agreed", "partner")).alias("partner"))
+    else:
+
+        @F.arrow_udf("binary")
+        def long_sketch(batch: pa.Array) -> pa.Array:
+            return pa.array((least_values(shingles(text.as_py()), LONG_SKETCH).astype(np.uint8).tobytes() for text in batch), pa.binary())
+
+        left = saved(alike_members(rows, sketches, least_percent, turn, members_only=True).select("doc_id").distinct())
+        sketches = saved(texts.join(small_or_shuffled(left), "doc_id").select("doc_id", long_sketch("text").alias("sketch")).dropDuplicates(["doc_id"]))
+        found = alike_members(rows, sketches, least_percent, turn)
+    return saved(found.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct())
+
+
+def full_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """`doc_id` and all `shingles` of the documents in the pairs."""
 
     @F.pandas_udf("array<long>")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(content).view(np.int64) for content in texts])
+    def full_set(batch: pd.Series) -> pd.Series:
+        return pd.Series([shingles(content).view(np.int64) for content in batch])
 
     ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    wanted = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(small_or_shuffled(ids), "doc_id")
-    return saved(wanted.select("doc_id", full_set("text").alias("shingles")))
+    return saved(texts.join(small_or_shuffled(ids), "doc_id").select("doc_id", full_set("text").alias("shingles")))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -149,27 +261,18 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc
     copies of one document. Rows without an id are never linked, and kept. Other columns are left out.
     """
     known = saved(summaries(docs, doc_id, text))
-    classes = saved(known.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")))
-    signatures = classes.select("doc_id", "signature")
-    lists = saved(posting_lists(signatures))
-    long = lists.where(F.size("ids") > SHORT).select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("doc_id"))
-    long = saved(long.join(signatures, "doc_id"))
-    going = long.select("list", F.lit(0).cast("long").alias("done")).distinct()
-    pairs, roots, most = pairs_of_short(lists, signatures), None, PAIRS
-    while True:
-        members = long.join(going, "list").withColumn("most", F.lit(most))
-        members = members.withColumn("root", F.col("doc_id")) if roots is None else members.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        found = saved(members.groupBy("list").applyInPandas(pairs_of_long, "a long, b long, list long, done long"))
-        pairs = saved(pairs.unionByName(found.where("a is not null").select("a", "b")).distinct())
-        links = confirmed(pairs, full_sets(docs, pairs, doc_id, text), least_percent)
-        if roots is None:
-            roots = stars(links)
-        elif not links.isEmpty():
-            roots = stars(links.unionByName(roots.toDF("a", "b")))
-        going = found.where("list is not null").select("list", "done")
-        if going.isEmpty():
+    of_digest = known.where("digest is not null and doc_id is not null").groupBy("digest")
+    classes = saved(of_digest.agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("c")).select("digest", "c.*"))
+    lists, roots = saved(posting_lists(classes, least_percent)), None
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    for turn in range(TURNS + 1):
+        pairs = candidates(texts, lists, classes, roots, least_percent, turn)
+        if pairs.isEmpty():
             break
-        pairs, most = pairs.limit(0), most * GROWTH
-    of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+        links = confirmed(pairs, full_sets(texts, pairs), least_percent)
+        roots = stars(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+    of_class = classes.select("digest", F.col("doc_id").alias("root"))
+    if roots is not None:
+        of_class = of_class.withColumnRenamed("root", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     component = F.coalesce("root", "doc_id")
     return known.join(of_class, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
