@@ -5,7 +5,7 @@ signature, rare values first. Two signatures that agree in enough coordinates al
 the common values need no list. Inside a list, the most typical member is compared with all others, then the next one
 with those not linked yet: a large group takes few comparisons. A longer sketch sorts out pairs that are only
 half alike, and each document brings its best partner alone to the full comparison. Lists that still hold several groups
-are gone through again, in the end pair by pair with sketches eight times as long, so no link is missed that these show.
+are gone through again, in the end pair by pair with the full sets at hand, so no link is missed that the sketches show.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ from salonspark.llm.samples import saved, small_or_shuffled
 #: Words of a shingle.
 WORDS = 5
 
-#: Coordinates that classes are posted under, those of the sketches that all documents have (a byte each), and those of
-#: the sketches that settle what is left.
-COORDINATES, SKETCH, LONG_SKETCH = 24, 128, 1_024
+#: Coordinates that classes are posted under, and those of the sketch (a byte each) that pairs are sorted out by.
+COORDINATES, SKETCH = 24, 128
 
 #: Shingles hashed at once, so that a very long text takes no more memory than a short one.
 BLOCK = 1 << 12
@@ -44,7 +43,7 @@ TURNS = 2
 
 _RANDOM = np.random.default_rng(5)
 PLACES = _RANDOM.integers(1, 1 << 63, WORDS, np.uint64) | np.uint64(1)
-FACTORS = _RANDOM.integers(1, 1 << 63, LONG_SKETCH, np.uint64) | np.uint64(1)
+FACTORS = _RANDOM.integers(1, 1 << 63, SKETCH, np.uint64) | np.uint64(1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -71,11 +70,11 @@ def matches(coordinates: int, least_percent: int) -> int:
     return max(1, int(coordinates * share - 4.3 * (coordinates * share * (1 - share)) ** 0.5))
 
 
-def least_values(hashes: np.ndarray, coordinates: int) -> np.ndarray:
-    """Smallest value of the set under each of the first hash functions, as numbers of 31 bits."""
-    least = np.full(coordinates, np.iinfo(np.uint64).max, np.uint64)
+def least_values(hashes: np.ndarray) -> np.ndarray:
+    """Smallest value of the set under each of SKETCH hash functions, as numbers of 31 bits."""
+    least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(hashes), BLOCK):
-        values = hashes[start : start + BLOCK, None] * FACTORS[:coordinates]
+        values = hashes[start : start + BLOCK, None] * FACTORS
         values ^= values >> np.uint64(32)
         values *= PLACES[0]
         np.minimum(least, values.min(axis=0), out=least)
@@ -91,7 +90,7 @@ def summaries(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         for content in texts:
             found = shingles(content)
             if len(found):
-                least = least_values(found, SKETCH)
+                least = least_values(found)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), least[:COORDINATES], least.astype(np.uint8).tobytes()))
             else:
                 rows.append((0, None, None, None))
@@ -145,20 +144,33 @@ def posting_lists(classes: DataFrame, least_percent: int) -> DataFrame:
     return posted.join(single, "list")
 
 
-def partners(ids: np.ndarray, roots: np.ndarray, sketches: np.ndarray, least_percent: int, turn: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+def similar(one: bytes, others: np.ndarray, least_percent: int) -> np.ndarray:
+    """Whether each of the other sets is similar enough to the one; sets are sorted hashes."""
+    mine, theirs = np.frombuffer(one, np.uint64), [np.frombuffer(other, np.uint64) for other in others]
+    sizes, joined = np.array(list(map(len, theirs))), np.concatenate(theirs)
+    found = mine[np.minimum(np.searchsorted(mine, joined), len(mine) - 1)] == joined
+    common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= least_percent * (len(mine) + sizes - common)
+
+
+def partners(ids: np.ndarray, roots: np.ndarray, sketches: np.ndarray, sets: np.ndarray, least_percent: int, turn: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
     """Members of a list that are alike to another one, that one, and in how many coordinates, if no links join them yet.
 
     First come those that agree most with the list's commonest values: the original of many copies is one of them.
-    Each `turn` begins with another one. Before the last turn, members found alike count as joined.
+    Each `turn` begins with another one. Before the last turn, members found alike count as joined. Where full sets are at hand (not
+    empty), they decide.
     """
-    short, needed = sketches[:, :SKETCH], matches(sketches.shape[1], least_percent)
-    common = np.bincount((short + np.arange(SKETCH) * 256).ravel(), minlength=SKETCH * 256).reshape(SKETCH, 256).argmax(axis=1)
-    order = np.roll(np.lexsort((ids, -(short == common).sum(axis=1))), -turn)
-    ids, groups, sketches = ids[order], roots[order], sketches[order]
+    needed = matches(SKETCH, least_percent)
+    common = np.bincount((sketches + np.arange(SKETCH) * 256).ravel(), minlength=SKETCH * 256).reshape(SKETCH, 256).argmax(axis=1)
+    order = np.roll(np.lexsort((ids, -(sketches == common).sum(axis=1))), -turn)
+    ids, groups, sketches, sets = ids[order], roots[order], sketches[order], sets[order]
     for at in range(len(ids) - 1):
         others = np.flatnonzero(groups[at + 1 :] != groups[at]) + at + 1
         agreed = (sketches[others] == sketches[at]).sum(axis=1)
         others, agreed = others[agreed >= needed], agreed[agreed >= needed]
+        if len(others) and sets[at]:
+            good = similar(sets[at], sets[others], least_percent)
+            others, agreed = others[good], agreed[good]
         if len(others):
             yield ids[others], ids[at], agreed
             if turn < TURNS:
@@ -178,8 +190,8 @@ def compare_lists(least_percent: int, turn: int, members_only: bool) -> Callable
         for batch in chain(batches, [None]):
             rows = rest
             if batch is not None and batch.num_rows:
-                sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                rows = (*(batch.column(k).to_numpy() for k in range(3)), sketches)
+                sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(batch.num_rows, SKETCH)
+                rows = (*(batch.column(k).to_numpy() for k in range(3)), sketches, batch.column(4).to_numpy(zero_copy_only=False))
                 rows = rows if rest is None else tuple(map(np.concatenate, zip(rest, rows, strict=True)))
             if rows is None:
                 continue
@@ -203,20 +215,20 @@ def compare_lists(least_percent: int, turn: int, members_only: bool) -> Callable
 
 
 def alike_members(rows: DataFrame, sketches: DataFrame, least_percent: int, turn: int, members_only: bool = False) -> DataFrame:
-    """`doc_id`, `partner` and `agreed` of members (`list`, `members`, `doc_id`, `root`) whose sketches are alike."""
+    """`doc_id`, `partner` and `agreed` of members (`list`, `members`, `doc_id`, `root`) whose `sketch`, and `shingles` if not empty, are alike."""
     blocks = F.ceil(F.col("members") / TOGETHER)
     dealt = rows.join(sketches, "doc_id").select("*", F.pmod(F.xxhash64("doc_id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
     meeting = F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")
-    sides = dealt.select(meeting, F.col("doc_id").cast("long"), F.col("root").cast("long"), "sketch").repartition("meeting").sortWithinPartitions("meeting")
+    sides = dealt.select(meeting, F.col("doc_id").cast("long"), F.col("root").cast("long"), "sketch", "shingles").repartition("meeting").sortWithinPartitions("meeting")
     return sides.mapInArrow(compare_lists(least_percent, turn, members_only), "doc_id long, partner long, agreed long")
 
 
 def candidates(texts: DataFrame, lists: DataFrame, classes: DataFrame, roots: DataFrame | None, least_percent: int, turn: int) -> DataFrame:
     """Pairs (`a`, `b`) to compare in full, from lists whose members are not all linked.
 
-    Each document has one pair, with its best partner; in the last turn it has all that its long sketch leaves.
+    Each document has one pair, with its best partner; in the last turn it has all that are similar enough.
     """
-    rows, sketches = lists.withColumn("root", F.col("doc_id")), classes.select("doc_id", "sketch")
+    rows, sketches = lists.withColumn("root", F.col("doc_id")), classes.select("doc_id", "sketch", F.lit(b"").alias("shingles"))
     if roots is not None:
         rows = saved(lists.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
         rows = rows.join(rows.groupBy("list").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("list"), "list")
@@ -225,12 +237,12 @@ def candidates(texts: DataFrame, lists: DataFrame, classes: DataFrame, roots: Da
     else:
 
         @F.arrow_udf("binary")
-        def long_sketch(batch: pa.Array) -> pa.Array:
-            return pa.array((least_values(shingles(text.as_py()), LONG_SKETCH).astype(np.uint8).tobytes() for text in batch), pa.binary())
+        def full_set(batch: pa.Array) -> pa.Array:
+            return pa.array((shingles(text.as_py()).tobytes() for text in batch), pa.binary())
 
         left = saved(alike_members(rows, sketches, least_percent, turn, members_only=True).select("doc_id").distinct())
-        sketches = saved(texts.join(small_or_shuffled(left), "doc_id").select("doc_id", long_sketch("text").alias("sketch")).dropDuplicates(["doc_id"]))
-        found = alike_members(rows, sketches, least_percent, turn)
+        sets = saved(texts.join(small_or_shuffled(left), "doc_id").select("doc_id", full_set("text").alias("shingles")).dropDuplicates(["doc_id"]))
+        found = alike_members(rows, sets.join(classes.select("doc_id", "sketch"), "doc_id"), least_percent, turn)
     return saved(found.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct())
 
 
@@ -269,7 +281,7 @@ def near_duplicates(docs: DataFrame, least_percent: int = 75, doc_id: str = "doc
         pairs = candidates(texts, lists, classes, roots, least_percent, turn)
         if pairs.isEmpty():
             break
-        links = confirmed(pairs, full_sets(texts, pairs), least_percent)
+        links = saved(confirmed(pairs, full_sets(texts, pairs), least_percent))
         roots = stars(links if roots is None else links.unionByName(roots.toDF("a", "b")))
     of_class = classes.select("digest", F.col("doc_id").alias("root"))
     if roots is not None:
