@@ -24,6 +24,8 @@ from salonspark.plans import (
     presentation,
     quality,
     rankings,
+    same_person,
+    sequences,
     sql,
     summary,
     trends,
@@ -295,6 +297,14 @@ def service_recommendations(spark: SparkSession, folder: str, k: int = 3) -> Dat
     return offers.service_recommendations(read_tables(spark, folder), k)
 
 
+def service_sequences(spark: SparkSession, folder: str, min_share: float = 0.2) -> DataFrame:
+    return sequences.service_sequences(read_tables(spark, folder), min_share)
+
+
+def same_person_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return same_person.same_person_cards(read_tables(spark, folder).clients)
+
+
 def revenue_correction_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.revenue_correction_bridge(read_tables(spark, folder))
 
