@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from salonspark.llm.words import let
 
-#: Forms of address by gender, in Latin and Cyrillic script; the name after them is replaced.
-TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "господин", "г-н"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "госпожа", "г-жа"]}
+#: Forms of address by gender ("x": either), in Latin and Cyrillic script; the name after them is replaced.
+TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "господин", "г-н"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "госпожа", "г-жа"], "x": ["Dr", "Doctor", "Prof", "Professor", "доктор", "профессор"]}
 
 #: Given names and parts of surnames for surrogates, by gender and script.
 GIVEN = {
@@ -25,12 +25,17 @@ GIVEN = {
 PARTS = ["bar", "den", "fal", "gor", "hel", "kam", "lin", "mor", "nal", "per", "ros", "sel", "tar", "ven", "wil", "zan"]
 PARTS_CYRILLIC = ["бар", "ден", "фал", "гор", "хел", "кам", "лин", "мор", "нал", "пер", "рос", "сел", "тар", "вен", "вил", "зан"]
 
+#: Beginnings of common kinds of access keys; they are kept, so that a surrogate still looks like its kind.
+KEY_STARTS = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|sk-|xox[abprs]-)"
+
 #: Patterns by type; the first that fits at a place decides. Lengths are limited, so long texts take linear time.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"(?<![\p{L}\p{N}])(?=[0-9]{0,127}[a-fA-F])(?=[a-fA-F]{0,127}[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
+    "key": rf"(?<![\p{{L}}\p{{N}}]){KEY_STARTS}[A-Za-z0-9_-]{{16,255}}+",
+    "ip6": r"(?<![\p{L}\p{N}:])(?=[a-fA-F:]{0,39}[0-9])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5}::[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5})(?![\p{L}\p{N}:])",
     "ip": r"(?<![\p{N}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
-    "number": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,2}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|(?<=\+[0-9]{1,3}[ .-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,3})(?![\p{L}\p{N}])",
+    "number": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:0[0-9]{2,4}[ .-][0-9]{3,4}[ .-][0-9]{3,4}|8[ .-]?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{2}[ .-][0-9]{2}|\([0-9]{2,4}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,2}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|(?<=\+[0-9]{1,3}[ .-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,3})(?![\p{L}\p{N}])",
     "name": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? \p{{Lu}}\p{{Ll}}{{1,30}}(?: \p{{Lu}}\p{{Ll}}{{1,30}})?",
 }
 ANY = "|".join(PATTERNS.values())
@@ -38,26 +43,26 @@ ANY = "|".join(PATTERNS.values())
 #: Every entity holds one of these; most texts do not, and are searched no further.
 HINT = rf"[0-9@]|(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? \p{{Lu}}"
 
-#: Draws for an entity whose surrogate is already taken in its document.
+#: Draws for an entity whose surrogate is already taken in its document, before it is told apart by a number.
 DRAWS = 6
 
 
 def kind(entity: Column) -> Column:
     """Type of a found entity."""
-    tests = {"email": r"@", "secret": r"^[0-9a-fA-F]{32,}$", "ip": r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$", "number": r"^[0-9+(]"}
+    tests = {"email": r"@", "secret": r"^[0-9a-fA-F]{32,}$", "key": f"^{KEY_STARTS}", "ip6": r"^[0-9a-fA-F]*:", "ip": r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$", "number": r"^[0-9+(]"}
     found = F.lit("name")
     for name, test in reversed(tests.items()):
         found = F.when(entity.rlike(test), name).otherwise(found)
     return found
 
 
-def in_format(entity: Column, stream: Column) -> Column:
+def in_format(entity: Column, stream: Column, letters: str = "bdfghjklmnprstvz") -> Column:
     """Letters and digits of the entity replaced from a stream of hexadecimal digits; case and all else stays."""
     parts = F.struct(
         F.split(entity, r"[\p{L}\p{N}]", -1).alias("between"),
         F.regexp_replace(entity, r"[^\p{L}\p{N}]", "").alias("core"),
         F.translate(stream, "abcdef", "824615").alias("digits"),
-        F.translate(stream, "0123456789abcdef", "bdfghjklmnprstvz").alias("letters"),
+        F.translate(stream, "0123456789abcdef", letters).alias("letters"),
     )
 
     def drawn(p: Column, at: Column) -> Column:
@@ -80,11 +85,15 @@ def described(entity: Column) -> Column:
 
 
 def surrogate(found: Column, key: str, draw: Column) -> Column:
-    """The surrogate of a described entity in a draw: same type, format, script and gender."""
+    """The surrogate of a described entity in a draw: same type, format, script and gender.
+
+    From DRAWS on, names and e-mail addresses carry the number of the draw, so no two of them are equal.
+    """
     entity, kind_ = found["entity"], found["kind"]
 
     def email(stream: Column) -> Column:
-        return F.concat(in_format(F.regexp_replace(entity, r"\.\p{L}+$", ""), stream), F.regexp_extract(entity, r"\.\p{L}+$", 0))
+        number = F.when(draw >= DRAWS, F.concat(F.lit("+"), draw.cast("string"), F.lit("@"))).otherwise("@")
+        return F.concat(F.replace(in_format(F.regexp_replace(entity, r"\.\p{L}+$", ""), stream), F.lit("@"), number), F.regexp_extract(entity, r"\.\p{L}+$", 0))
 
     def secret(stream: Column) -> Column:
         new = F.substring(stream, F.lit(1), F.length(entity))
@@ -93,20 +102,22 @@ def surrogate(found: Column, key: str, draw: Column) -> Column:
     def address(stream: Column) -> Column:
         return F.concat_ws(".", *((F.conv(F.substring(stream, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)))
 
-    def number(stream: Column) -> Column:
-        country = r"^\+[0-9]{1,3}"
-        return F.concat(F.regexp_extract(entity, country, 0), in_format(F.regexp_replace(entity, country, ""), stream))
+    def number_or_key(stream: Column) -> Column:
+        start = rf"^(?:\+[0-9]{{1,3}}|{KEY_STARTS})"
+        return F.concat(F.regexp_extract(entity, start, 0), in_format(F.regexp_replace(entity, start, ""), stream))
 
     def name(stream: Column) -> Column:
         title = F.regexp_extract(entity, r"^\S+ ", 0)
-        woman, cyrillic = F.regexp_replace(title, r"[. ]", "").isin(TITLES["f"]), entity.rlike(r"\p{IsCyrillic}")
+        form, cyrillic = F.regexp_replace(title, r"[. ]", ""), entity.rlike(r"\p{IsCyrillic}")
+        woman = form.isin(TITLES["f"]) | (form.isin(TITLES["x"]) & entity.rlike(r"^\S+ \S+[aая]( |$)"))
         given = F.when(woman & cyrillic, pick(GIVEN["f_cyrillic"], stream, 1)).when(cyrillic, pick(GIVEN["m_cyrillic"], stream, 1)).when(woman, pick(GIVEN["f"], stream, 1)).otherwise(pick(GIVEN["m"], stream, 1))
         parts = [F.when(cyrillic, pick(PARTS_CYRILLIC, stream, k)).otherwise(pick(PARTS, stream, k)) for k in (2, 3, 4)]
+        number = F.when(draw >= DRAWS, F.concat(F.lit("-"), F.initcap(F.translate(draw.cast("string"), "0123456789", "abdeiklmno")))).otherwise("")
         ending = F.when(woman & cyrillic, "ова").when(cyrillic, "ов").otherwise("")
-        return F.concat(title, F.when(entity.rlike(r"^\S+ \S+ \S"), F.concat(given, F.lit(" "))).otherwise(""), F.initcap(F.concat(*parts)), ending)
+        return F.concat(title, F.when(entity.rlike(r"^\S+ \S+ \S"), F.concat(given, F.lit(" "))).otherwise(""), F.initcap(F.concat(*parts)), ending, number)
 
     def of_kind(stream: Column) -> Column:
-        return F.when(kind_ == "email", email(stream)).when(kind_ == "secret", secret(stream)).when(kind_ == "ip", address(stream)).when(kind_ == "number", number(stream)).otherwise(name(stream))
+        return F.when(kind_ == "email", email(stream)).when(kind_ == "secret", secret(stream)).when(kind_ == "ip", address(stream)).when(kind_ == "ip6", in_format(entity, stream, "abcdefabcdefabcd")).when(kind_.isin("number", "key"), number_or_key(stream)).otherwise(name(stream))
 
     return let(F.sha2(F.concat_ws("/", F.lit(key), found["id"], draw.cast("string")), 512), of_kind)
 
@@ -124,8 +135,8 @@ def draws(found: Column, key: str) -> Column:
             return F.struct(form["id"].alias("id"), draw.alias("draw"), described(surrogate(form, key, draw))["id"].alias("new"))
 
         def settle(done: Column, form: Column) -> Column:
-            options = F.transform(F.sequence(F.lit(0), F.lit(DRAWS - 1)), lambda d: option(form, d))
-            free = F.filter(options, lambda o: ~F.array_contains(forms["id"], o["new"]) & ~F.array_contains(done["new"], o["new"]))
+            options = F.transform(F.sequence(F.lit(0), F.lit(DRAWS)), lambda d: option(form, F.when(d < DRAWS, d).otherwise(DRAWS + F.size(done))))
+            free = F.filter(options, lambda o: (o["draw"] >= DRAWS) | ~F.array_contains(forms["id"], o["new"]) & ~F.array_contains(done["new"], o["new"]))
             return F.concat(done, F.slice(free, 1, 1))
 
         return F.aggregate(forms, start, settle)
