@@ -117,6 +117,24 @@ def test_upsert_replaces_only_the_ranges_it_reaches(spark, scratch_dir):
     assert days == {1: 1, 2: 1, 15: 2, 16: 2, 31: 1}
 
 
+def test_small_batches_do_not_rewrite_a_large_range(spark, scratch_dir):
+    def batch(ids, day):
+        return spark.createDataFrame([(i, 1, 1, "01.01.2025", dt.datetime(2025, 1, day)) for i in ids], SESSIONS_SCHEMA)
+
+    table, rejects = f"{scratch_dir}/table", f"{scratch_dir}/rejects"
+    files = lambda: {p.name for p in Path(table, "id_range=0").glob("*.parquet")}
+    jobs.merge_sessions_batch(spark, batch(range(100), day=5), table, rejects)
+    large = files()
+    jobs.merge_sessions_batch(spark, batch([1, 2, 100], day=9), table, rejects)
+    jobs.merge_sessions_batch(spark, batch([2, 3], day=3), table, rejects)
+    assert large < files()
+    days = {r.session_id: r.recorded_at.day for r in jobs.read_keyed_sessions(spark, table).collect()}
+    assert days == {i: 9 if i in (1, 2, 100) else 5 for i in range(101)}
+    jobs.merge_sessions_batch(spark, batch(range(50, 150), day=7), table, rejects)
+    assert not large & files()
+    assert jobs.read_keyed_sessions(spark, table).count() == spark.read.parquet(table).count() == 150
+
+
 def test_incremental_refresh_equals_full_run(spark, tiny, scratch_dir):
     t = read_tables(spark, tiny, with_claims=False)
     cut = F.lit("2025-07-01 00:00:00").cast("timestamp_ntz")
