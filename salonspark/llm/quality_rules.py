@@ -2,7 +2,7 @@
 
 Word n-grams are hashed into buckets. A document's verdict is the mean, over its n-grams, of the log ratio of
 the bucket's share in trusted documents to its share in all documents. Counting adds up small tables made by
-each task, so no text and no n-gram is shuffled.
+each task, so no n-gram is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salonspark.llm.samples import saved, small_or_shuffled
 from salonspark.llm.statistics import counts, word_codes
 
 BUCKETS = 1 << 16
@@ -38,7 +39,7 @@ def buckets(codes: np.ndarray, distinct: np.ndarray) -> np.ndarray:
 def bucket_counts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """N-grams by bucket: in all documents (`corpus`) and in the trusted ones (`target`).
 
-    `trusted` holds the ids of trusted documents, a sample of bounded size.
+    `trusted` holds the ids of all trusted documents, of which each counts. Only a very long list makes Spark shuffle the texts.
     """
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,9 +54,8 @@ def bucket_counts(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", t
         seen = np.flatnonzero(total[0])
         yield pd.DataFrame({"bucket": seen, "corpus": total[0][seen], "target": total[1][seen]})
 
-    marked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
-        F.broadcast(trusted.select(F.col(doc_id).alias("doc_id"), F.lit(True).alias("trusted")).distinct()), "doc_id", "left"
-    )
+    ids = saved(trusted.select(F.col(doc_id).alias("doc_id"), F.lit(True).alias("trusted")).dropna().distinct())
+    marked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(small_or_shuffled(ids), "doc_id", "left")
     by_task = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInPandas(run, "bucket long, corpus long, target long")
     return by_task.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
 

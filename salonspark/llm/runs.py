@@ -52,9 +52,9 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule counts of every document and whether it is kept, with well-rated documents as the trusted text."""
+    """Rule counts of every document and whether it is kept, with all well-rated documents as the trusted text."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    trusted = labelled_sample(table(spark, folder, "labels").where("quality = 1"), "quality")
+    trusted = table(spark, folder, "labels").where("quality = 1")
     ratios = quality_rules.log_ratios(quality_rules.bucket_counts(docs, trusted).toPandas())
     return quality_rules.with_quality_rules(docs, ratios).select("doc_id", "rules.*")
 

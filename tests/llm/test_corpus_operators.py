@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from salonspark.llm import licences, mixing, near_duplicates, packing, quality_classifier, quality_rules, surrogates, token_counts, toxicity, vector_search
 from salonspark.llm.components import stars
-from salonspark.llm.runs import tokenizer
+from salonspark.llm.runs import document_quality_rules, tokenizer
 from salonspark.llm.words import word_count
 
 DOCS = "doc_id long, text string, source string, score string, size string"
@@ -175,6 +175,23 @@ def judged(spark):
     return corpus(spark, [*texts, None, "", "short"]), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
 
 
+def test_every_trusted_document_counts(spark, scratch_dir):
+    texts = ["plain words again", "other plain text", "rare words"]
+    docs = spark.range(70_000).select(F.col("id").alias("doc_id"), F.get(F.array(*map(F.lit, texts)), (F.col("id") % 3).cast("int")).alias("text"))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "cast(doc_id >= 3000 and doc_id % 7 < 5 as int) as quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    more = range(70_000, 100_000)  # trusted, but without a text
+    spark.createDataFrame([(k, 1) for k in more], "doc_id long, quality int").write.mode("append").parquet(f"{scratch_dir}/labels.parquet")
+    corpus_side, target = np.zeros((2, quality_rules.BUCKETS))
+    found = [quality_rules.buckets(*quality_rules.word_codes(t)) for t in texts]
+    for k in range(70_000):
+        corpus_side[found[k % 3]] += 1
+        target[found[k % 3]] += k >= 3000 and k % 7 < 5
+    ratios = quality_rules.log_ratios({"bucket": np.arange(quality_rules.BUCKETS), "corpus": corpus_side, "target": target})
+    rows = document_quality_rules(spark, scratch_dir).where("doc_id < 3").collect()
+    assert {r.doc_id: r.log_ratio for r in rows} == pytest.approx({k: ratios[f].mean() for k, f in enumerate(found)}, abs=1e-12)
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_classifiers_on_held_out_documents(spark, judged, label):
     docs, labels = judged
