@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salonspark.functions.dates import calendar_month, month_key, strict_day, year_key
 from salonspark.functions.metrics import money, ratio, revenue_per_hour
-from salonspark.operators.joins import priced_rows, with_client_names
+from salonspark.operators.joins import priced_rows, with_client_cards
 from salonspark.tables import SalonTables
 
 
@@ -130,10 +130,8 @@ def _ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
 def top_clients_by_spend(t: SalonTables, k: int = 100) -> DataFrame:
     """The k (client_id, client_name) groups with the highest spending over the whole history."""
     per_day = _priced(t, ("price",)).groupBy("client_id", "date").agg(F.sum("price").alias("spent"))
-    named = with_client_names(per_day, t.clients)
-    per_client = named.groupBy("client_id", "client_name").agg(
-        F.sum("spent").alias("spent"), F.count_distinct("date").alias("visit_days")
-    )
+    totals = per_day.groupBy("client_id").agg(F.sum("spent").alias("spent"), F.count("date").alias("visit_days"))
+    per_client = with_client_cards(totals, t.clients).withColumn("spent", F.col("spent") * F.col("cards"))
     order = [
         F.col("spent").desc_nulls_last(),
         F.col("client_id").asc_nulls_first(),

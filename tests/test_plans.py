@@ -4,7 +4,7 @@ priced rows in the summary."""
 
 from __future__ import annotations
 
-from salonspark.plans import daily, monthly, rankings, summary
+from salonspark.plans import daily, insights, monthly, rankings, summary
 from salonspark.sources.parquet import read_tables
 from tests.conftest import data_root
 
@@ -31,6 +31,13 @@ def test_single_winners_use_a_partial_group_limit(spark, tiny):
     assert text.count("WindowGroupLimit") >= 2
 
 
+def test_client_totals_are_not_grouped_again_after_the_card_join(spark, tiny):
+    t = read_tables(spark, tiny)
+    for df in (daily.daily_client_revenue(t), rankings.client_month_activity(t), insights.top_clients_by_spend(t)):
+        above = plan(df).split("Join [client_id")[0]
+        assert "Project" in above and "Aggregate" not in above
+
+
 def test_summary_reads_priced_rows_once(spark, tiny):
     # Totals and the popular label share one pass over the priced rows; only that pass reads
     # procedure_id (the leader lists read the named rows, without it).
