@@ -45,12 +45,14 @@ def service_recommendations(t: SalonTables, k: int = 3) -> DataFrame:
     once for each list of services. Walk-in guests are left out.
     """
     clients = saved(service_baskets(t))
-    baskets = saved(clients.groupBy("taken").agg(F.count("*").alias("n")))
-    asked = baskets.select("taken", F.explode("taken").alias("service"))
-    open_ones = asked.join(service_likeness(baskets), "service").where(~F.array_contains("taken", F.col("other")))
-    scored = open_ones.groupBy("taken", "other").agg(F.round(F.sum("likeness"), 6).cast("double").alias("score")).where("score > 0")
-    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("taken").orderBy(F.desc("score"), "other"))).where(F.col("rank") <= k)
-    offers = ranked.groupBy("taken").agg(F.collect_list(F.struct("rank", F.col("other").alias("service"), "score")).alias("offers"))
+    baskets = saved(clients.groupBy("taken").agg(F.count("*").alias("n")).withColumn("basket", F.monotonically_increasing_id()))
+    likeness = bounded_broadcast(saved(service_likeness(baskets)), PRICE_LIST_BROADCAST_ROWS)
+    asked = baskets.select("basket", "taken", F.explode("taken").alias("service"))
+    open_ones = asked.join(likeness, "service").where(~F.array_contains("taken", F.col("other"))).select("basket", "other", "likeness")
+    scored = open_ones.groupBy("basket", "other").agg(F.round(F.sum("likeness"), 6).cast("double").alias("score")).where("score > 0")
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("score"), "other"))).where(F.col("rank") <= k)
+    of_basket = ranked.groupBy("basket").agg(F.collect_list(F.struct("rank", F.col("other").alias("service"), "score")).alias("offers"))
+    offers = baskets.select("basket", "taken").join(of_basket, "basket").drop("basket")
     return clients.join(offers, "taken").select("client_id", F.inline("offers"))
 
 
