@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salonspark.functions.dates import any_day
@@ -24,37 +24,41 @@ def service_days(t: SalonTables) -> DataFrame:
 def service_sequences(t: SalonTables, min_share: float = 0.2) -> DataFrame:
     """Patterns of two or three services that at least `min_share` of all clients took on strictly later days each time.
 
-    A pattern has no more followers than any part of it, so only services and pairs that are frequent themselves are
-    extended. A client reaches a pattern's next service on the first possible day, which leaves most time for the one
-    after it: one day stands for all ways to follow the pattern. `next_share` tells how many of those who got as far as
-    the service before went on to the last one.
+    A pattern has no more followers than any part of it, so only services that are frequent themselves take part; there
+    are few, as a client's services are shared out among them. A client reaches a pattern's second service on the first
+    possible day, and goes on to a third if they took it on any day after, so its last day decides. Each client thus has
+    one row for each pair of services, on which all third ones are counted. `next_share` tells how many of those who got
+    as far as the service before went on to the last one.
     """
     taken = saved(service_days(t))
     clients = taken.select(F.count_distinct("client_id").alias("all_clients"))
 
-    def frequent(followers: DataFrame, *pattern: str) -> DataFrame:
-        counts = followers.groupBy(*pattern).agg(F.count("*").alias("clients")).crossJoin(F.broadcast(clients))  # one row
-        return counts.withColumn("share", ratio("clients", "all_clients")).where(F.col("share") >= min_share).drop("all_clients")
+    def frequent(counts: DataFrame) -> DataFrame:
+        shares = counts.crossJoin(F.broadcast(clients)).withColumn("share", ratio("clients", "all_clients"))  # one row
+        return shares.where(F.col("share") >= min_share).drop("all_clients")
 
-    services = saved(frequent(taken, "service"))
-    kept = taken.join(bounded_broadcast(services.select("service"), PRICE_LIST_BROADCAST_ROWS), "service")
-    habits = saved(kept.groupBy("client_id").agg(F.collect_list(F.struct("service", "days")).alias("habits")))
+    services = saved(frequent(taken.groupBy("service").agg(F.count("*").alias("clients"))))
+    names = sorted(row["service"] for row in services.select("service").collect())
+    last = {name: f"last_{k}" for k, name in enumerate(names)}
 
-    def onward(reached: DataFrame, name: str) -> DataFrame:
-        """Every service that the client took after the day reached so far, with its first such day."""
-        later = F.transform("habits", lambda h: F.struct(h["service"].alias(name), F.array_min(F.filter(h["days"], lambda d: d > F.col("reached"))).alias("next")))
-        steps = reached.withColumn("step", F.explode(F.filter(later, lambda s: s["next"].isNotNull())))
-        return steps.select(*(c for c in reached.columns if c != "reached"), f"step.{name}", F.col("step.next").alias("reached"))
+    habit = F.struct("service", "days", F.element_at("days", -1).alias("last"))
+    last_days = [F.max(F.when(F.col("service") == name, F.element_at("days", -1))).alias(column) for name, column in last.items()]
+    habits = taken.where(F.col("service").isin(names)).groupBy("client_id").agg(F.collect_list(habit).alias("habits"), *last_days)
 
-    start = habits.select("habits", F.explode("habits").alias("h")).select("habits", F.col("h.service").alias("first"), F.col("h.days")[0].alias("reached"))
-    two = onward(start, "second")
-    pairs = saved(frequent(two, "first", "second"))
-    three = onward(two.join(bounded_broadcast(pairs.select("first", "second"), PRICE_LIST_BROADCAST_ROWS), ["first", "second"]), "third")
-    triples = frequent(three, "first", "second", "third")
+    def onward(h: Column) -> Column:
+        """Every service taken after the first day of `h`, with its first such day."""
+        later = F.filter("habits", lambda n: n["last"] > h["days"][0])
+        return F.transform(later, lambda n: F.struct(h["service"].alias("first"), n["service"].alias("second"), F.filter(n["days"], lambda d: d > h["days"][0])[0].alias("reached")))
+
+    steps = habits.select(F.explode(F.flatten(F.transform("habits", onward))).alias("step"), *last.values()).select("step.*", *last.values())
+    thirds = [F.struct(F.lit(name).alias("third"), F.count_if(F.col(column) > F.col("reached")).alias("clients")) for name, column in last.items()]
+    counted = steps.groupBy("first", "second").agg(F.count("*").alias("clients"), F.array(*thirds).cast("array<struct<third:string,clients:bigint>>").alias("thirds"))
+    pairs = saved(frequent(counted))
+    triples = frequent(pairs.select("first", "second", F.col("clients").alias("before"), F.inline("thirds")))
 
     of_pairs = pairs.join(services.select(F.col("service").alias("first"), F.col("clients").alias("before")), "first").withColumn("third", F.lit(None).cast("string"))
-    of_triples = triples.join(pairs.select("first", "second", F.col("clients").alias("before")), ["first", "second"])
-    return of_pairs.unionByName(of_triples).select("first", "second", "third", "clients", "share", ratio("clients", "before").alias("next_share"))
+    patterns = of_pairs.drop("thirds").unionByName(triples)
+    return patterns.select("first", "second", "third", "clients", "share", ratio("clients", "before").alias("next_share"))
 
 
 SERVICE_SEQUENCES_SQL = """

@@ -4,7 +4,7 @@ priced rows in the summary."""
 
 from __future__ import annotations
 
-from salonspark.plans import daily, insights, monthly, offers, rankings, summary
+from salonspark.plans import daily, insights, monthly, offers, rankings, sequences, summary
 from salonspark.sources.parquet import read_tables
 from tests.conftest import data_root
 
@@ -38,6 +38,10 @@ def test_client_totals_are_not_grouped_again_after_the_card_join(spark, tiny):
         assert "Project" in above and "Aggregate" not in above
 
 
+def test_followers_are_counted_without_lists_of_all_habits(spark, tiny):
+    assert "habits" not in plan(sequences.service_sequences(read_tables(spark, tiny)))
+
+
 def test_offers_are_added_up_without_lists_of_services_as_keys(spark, tiny):
     text = plan(offers.service_recommendations(read_tables(spark, tiny)))
     assert "keys=[basket" in text and "keys=[taken" not in text
