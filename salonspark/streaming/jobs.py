@@ -53,7 +53,7 @@ def refresh_daily_revenue_months(
     rows = daily.daily_total_revenue(SalonTables(sessions, procedures, empty_clients))
     (
         rows.withColumn("month_partition", stored_month(month_key("date")))
-        .repartition("month_partition")
+        .repartition(spark.sparkContext.defaultParallelism, "month_partition")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_partition")

@@ -4,6 +4,7 @@ upsert independent of batch order, incremental refresh equal to a full run, the
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 from pathlib import Path
 
@@ -152,6 +153,18 @@ def test_incremental_refresh_equals_full_run(spark, tiny, scratch_dir):
     assert same_rows(jobs.read_stored_summary(spark, f"{scratch_dir}/summary"), summary.monthly_summary(t))
 
 
+def test_oddly_written_dates_share_a_folder_of_the_month_store(spark, scratch_dir):
+    # Dates made up for the test.
+    dates = ["03.05.2024", "2024-05-03", "2024-05-04", "1.5.2024", "", None]
+    rows = spark.createDataFrame([(k, 1, 1, d, None) for k, d in enumerate(dates)], SESSIONS_SCHEMA)
+    store = f"{scratch_dir}/month-store"
+    jobs.append_to_month_store(rows, store, 0)
+    assert sorted(name for name in os.listdir(store) if "=" in name) == ["month_year=m05.2024", "month_year=unparsed"]
+    read = lambda *months: {r["date"] for r in jobs.read_month_store(spark, store, list(months)).collect()}
+    assert read("05.2024") == {"03.05.2024"} and read("4-05-04", None) == {"2024-05-04", None} and read("") == {""}
+    assert {r["date"] for r in jobs.read_month_store(spark, store).collect()} == set(dates)
+
+
 def test_report_run_from_exports(spark, tiny, scratch_dir):
     t = read_tables(spark, tiny)
     exports = f"{scratch_dir}/exports"
