@@ -4,6 +4,9 @@ priced rows in the summary."""
 
 from __future__ import annotations
 
+import re
+
+from salonspark.operators import joins
 from salonspark.plans import daily, insights, monthly, offers, rankings, sequences, summary
 from salonspark.sources.parquet import read_tables
 from tests.conftest import data_root
@@ -38,6 +41,15 @@ def test_client_totals_are_not_grouped_again_after_the_card_join(spark, tiny):
         assert "Project" in above and "Aggregate" not in above
 
 
+def test_client_reports_take_more_tasks_as_the_history_grows(spark, tiny, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    t = read_tables(spark, tiny)
+    tasks = -(-t.sessions.count() // 50)
+    for df, keys in ((rankings.top_client_monthly(t), 2), (daily.daily_client_revenue(t), 2)):
+        dealt = re.findall(rf"hashpartitioning\((.*?), {tasks}\), REPARTITION_BY_NUM", plan(df))
+        assert sorted(len(d.split(", ")) for d in dealt) == [1, 1, keys]
+
+
 def test_followers_are_counted_without_lists_of_all_habits(spark, tiny):
     assert "habits" not in plan(sequences.service_sequences(read_tables(spark, tiny)))
 
