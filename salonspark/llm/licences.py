@@ -1,8 +1,9 @@
 """Finding licence notices: a trained paragraph classifier, confirmed by the notices it was trained on.
 
-Word n-grams of each paragraph are hashed into a sparse vector. Logistic regression names the licence family or
-`unknown`. A named family counts only if its chance is above what ordinary paragraphs reach, and if enough of
-the paragraph's word pairs stand in a notice of that family.
+The words and word pairs that a paragraph shares with the examples are hashed into a sparse vector. Logistic
+regression names the licence family or `unknown`. A named family counts only if its chance is above what ordinary
+paragraphs reach, and if enough of the paragraph's word pairs stand in a notice of that family. Both the regression
+and that limit are learnt from all paragraphs: those with the same shared words are one weighted example.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ import json
 import re
 from itertools import pairwise
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,11 +95,8 @@ OTHER_PARAGRAPHS = ["All rights reserved.", "See the license agreement for the t
 #: Wordings that grant a licence, whichever it is, in lower-case words.
 GRANT = r"\blicen[sc]ed under (?!no )|\b(?:released|distributed|available|published|provided) under (?!no )(?:\S+ ){0,8}licen[sc]e\b|\bspdx-license-identifier\b"
 
-#: Documents whose paragraphs serve as examples of `unknown`, about; a bound on what is learnt from.
-EXAMPLE_DOCUMENTS = 600
-
 #: Hashed n-grams, and the least share of a notice's or paragraph's word pairs that both have.
-N_GRAMS, LEAST_SHARED = 1 << 11, 0.6
+N_GRAMS, LEAST_SHARED = 1 << 12, 0.6
 
 
 def word_list(paragraph: Column) -> Column:
@@ -105,69 +104,98 @@ def word_list(paragraph: Column) -> Column:
     return F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
-def word_pairs(words: Column) -> Column:
-    """Neighbouring words joined in pairs."""
-    return let(words, lambda w: F.transform(F.slice(w, F.lit(2), F.size(w)), lambda second, at: F.concat_ws(" ", F.get(w, at), second)))
-
-
 def paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id`, `paragraph` (its line number from 0) and `words` of every line with a word."""
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
     return lines.where(F.col("line").rlike(r"\p{L}")).select("doc_id", "paragraph", word_list(F.col("line")).alias("words"))
 
 
+def example_words(text: str) -> list[str]:
+    """The words of an example, as `word_list` gives them."""
+    return re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", text.lower())
+
+
+def example_pairs(text: str) -> set[str]:
+    """The different word pairs of an example."""
+    return {f"{a} {b}" for a, b in pairwise(example_words(text))}
+
+
+#: Every word and word pair of the examples, and the word pairs of the longest notice.
+EXAMPLES = [*OTHER_PARAGRAPHS, *(text for texts in NOTICES.values() for text in texts)]
+EXAMPLE_WORDS = frozenset(word for text in EXAMPLES for word in example_words(text))
+EXAMPLE_PAIRS = frozenset(pair for text in EXAMPLES for pair in example_pairs(text))
+MOST_PAIRS = max(len(example_pairs(text)) for text in EXAMPLES)
+
+
+@F.pandas_udf("terms array<string>, n_pairs int")
+def _judged_by(joined: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in joined:
+        words = text.split(" ")
+        pairs = set(map(" ".join, pairwise(words)))
+        rows.append((sorted(EXAMPLE_WORDS.intersection(words) | (EXAMPLE_PAIRS & pairs)), min(len(pairs), MOST_PAIRS)))
+    return pd.DataFrame(rows, columns=["terms", "n_pairs"])
+
+
+def evidence(words: Column) -> Column:
+    """What a paragraph's family is judged by: `terms`, its words and word pairs that examples have too, in order, and
+    `n_pairs`, the number of its different word pairs, up to that of the longest notice."""
+    return _judged_by(F.concat_ws(" ", words))
+
+
 def notice_pairs() -> Column:
     """The distinct word pairs of every known notice, as one constant."""
-    known = []
-    for family, texts in NOTICES.items():
-        for text in texts:
-            words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", text.lower())
-            known.append({"family": family, "pairs": sorted({f"{a} {b}" for a, b in pairwise(words)})})
+    known = [{"family": family, "pairs": sorted(example_pairs(text))} for family, texts in NOTICES.items() for text in texts]
     return F.from_json(F.lit(json.dumps(known)), "array<struct<family:string,pairs:array<string>>>")
 
 
-def shared_pairs(words: Column, family: Column | None = None) -> Column:
-    """Greatest share of word pairs that the paragraph has in common with a notice, of the family if one is given.
+def shared_pairs(found: Column, family: Column | None = None) -> Column:
+    """Greatest share of word pairs that a paragraph, given by its evidence, has in common with a notice, of the family if one is given.
 
     The share is of the shorter of the two, so a notice inside a long paragraph and a part of a long notice count.
     """
 
-    def share(notice: Column, pairs: Column) -> Column:
-        common = F.size(F.array_intersect(notice["pairs"], pairs)) / F.greatest(F.least(F.size(notice["pairs"]), F.size(pairs)), F.lit(1))
+    def share(notice: Column, of: Column) -> Column:
+        common = F.size(F.array_intersect(notice["pairs"], of["terms"])) / F.greatest(F.least(F.size(notice["pairs"]), of["n_pairs"]), F.lit(1))
         return common if family is None else F.when(notice["family"] == family, common).otherwise(0.0)
 
-    return let(F.array_distinct(word_pairs(words)), lambda pairs: F.array_max(F.transform(notice_pairs(), lambda notice: share(notice, pairs))))
+    return let(found, lambda of: F.array_max(F.transform(notice_pairs(), lambda notice: share(notice, of))))
 
 
 def classified(found: DataFrame, model: PipelineModel) -> DataFrame:
-    """Adds the likeliest named `family` of each paragraph and its `chance`."""
+    """Adds the likeliest named `family` of each paragraph and its `chance`, judged by the column `evidence`."""
     chances = F.slice(vector_to_array("probability"), 2, len(NOTICES))
-    scored = model.transform(found).select(*found.columns, chances.alias("chances"))
+    scored = model.transform(found.withColumn("terms", F.col("evidence.terms"))).select(*found.columns, chances.alias("chances"))
     best = F.array_max("chances")
     return scored.select(*found.columns, F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position("chances", best).cast("int")).alias("family"), best.alias("chance"))
 
 
+def ordinary_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The `evidence` of all paragraphs that are no known notice, with `n`, the number of paragraphs that have it."""
+    found = paragraphs(docs, doc_id, text).select(evidence(F.col("words")).alias("evidence"))
+    return found.groupBy("evidence").agg(F.count(F.lit(1)).alias("n")).where(shared_pairs(F.col("evidence")) < LEAST_SHARED)
+
+
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[PipelineModel, float]:
-    """The classifier and the least chance of a named family.
+    """The classifier and the least chance of a named family, both learnt from every paragraph of the documents.
 
     That chance is what one in a thousand ordinary paragraphs reaches, and at least 0.5.
     """
-    spark, n = docs.sparkSession, max(docs.count(), 1)
-    drawn = F.pmod(F.xxhash64(doc_id, F.lit("licence examples")), F.lit(1 << 20))
-    ordinary = paragraphs(docs.where(drawn < int((1 << 20) * min(1.0, EXAMPLE_DOCUMENTS / n))), doc_id, text).select("words", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"))
-    ordinary = ordinary.where(shared_pairs(F.col("words")) < LEAST_SHARED)
+    ordinary = saved(ordinary_paragraphs(docs, doc_id, text))
+    n = ordinary.agg(F.sum("n")).first()[0] or 1
     written = [(float(k), t) for k, name in enumerate(FAMILIES) for t in NOTICES.get(name, OTHER_PARAGRAPHS)]
-    notices = spark.createDataFrame(written, "label double, line string").select(word_list(F.col("line")).alias("words"), "label", F.lit(50.0).alias("weight"))
-    examples = saved(ordinary.withColumn("held", F.rand(1) < 0.3).unionByName(notices.withColumn("held", F.lit(False))))
+    notices = docs.sparkSession.createDataFrame(written, "label double, line string").select(evidence(word_list(F.col("line")))["terms"].alias("terms"), "label", F.lit(1.0).alias("weight"))
+    # All ordinary paragraphs together weigh as much as the examples, however many documents there are.
+    weight = F.col("n") * F.lit(len(written) / n)
+    examples = ordinary.select("evidence.terms", F.lit(0.0).alias("label"), weight.alias("weight")).unionByName(notices)
     stages = [
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="single", numFeatures=N_GRAMS, binary=True),
-        HashingTF(inputCol="pairs", outputCol="double", numFeatures=N_GRAMS, binary=True),
-        VectorAssembler(inputCols=["single", "double"], outputCol="features"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=N_GRAMS, binary=True),
         LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, maxIter=15),
     ]
-    model = Pipeline(stages=stages).fit(examples.where("not held"))
-    usual = classified(examples.where("held").select("words"), model).agg(F.percentile_approx("chance", 0.999)).first()[0]
+    model = Pipeline(stages=stages).fit(examples)
+    # Chances are rounded up to four digits, so that their counts stay few.
+    reached = classified(ordinary, model).groupBy(F.ceil("chance", F.lit(4)).cast("double").alias("chance")).agg(F.sum("n").alias("n"))
+    usual = reached.agg(F.percentile("chance", 0.999, F.col("n"))).first()[0]
     return model, max(0.5, usual or 0.0)
 
 
@@ -179,6 +207,7 @@ def licence_notices(docs: DataFrame, model: PipelineModel, least_chance: float,
     columns are left out.
     """
     grants, likely = F.concat_ws(" ", "words").rlike(GRANT), F.col("chance") >= least_chance
-    found = classified(paragraphs(docs, doc_id, text), model).where(likely | grants).withColumn("shared", shared_pairs(F.col("words"), F.col("family")))
+    judged = classified(paragraphs(docs, doc_id, text).withColumn("evidence", evidence(F.col("words"))), model).where(likely | grants)
+    found = judged.withColumn("shared", shared_pairs(F.col("evidence"), F.col("family")))
     family = F.when(likely & (F.col("shared") >= LEAST_SHARED), F.col("family")).when(grants, UNKNOWN)
-    return found.withColumn("family", family).where("family is not null").drop("words")
+    return found.withColumn("family", family).where("family is not null").drop("words", "evidence")

@@ -162,6 +162,15 @@ def test_licence_notices_are_found(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(5, 2, "MIT"), (6, 0, "Apache-2.0"), (7, 2, "CC-BY-NC-4.0"), (8, 2, "unknown")}
 
 
+def test_licence_classifier_learns_from_every_document(spark):
+    """Made-up prose in more documents than any sample holds, dealt out in two ways."""
+    docs = corpus(spark, [" ".join(prose(k, 12)) + "\nThe work of the owner is under way." * (k % 3) for k in range(2_400)] + ["Released under the MIT License."])
+    assert licences.ordinary_paragraphs(docs).agg(F.sum("n")).first()[0] == 2 * 2_400
+    (one, least), (other, same) = licences.fit(docs.coalesce(1)), licences.fit(docs.repartition(7, "text"))
+    assert least == pytest.approx(same, abs=1e-3)
+    assert np.allclose(one.stages[-1].coefficientMatrix.toArray(), other.stages[-1].coefficientMatrix.toArray(), atol=1e-3)
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Made-up documents: every fourth is shouted junk, every fifth holds words that stand for insults."""
