@@ -27,6 +27,7 @@ def earlier_sums(
     bucket: Column,
     order: Sequence[str],
     values: Mapping[str, Column],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Adds one column per entry of `values`: the sum of that value over the rows of the same
     `key` that come strictly before the row in the order (`bucket`, *`order`), nulls first; 0 when
@@ -34,40 +35,38 @@ def earlier_sums(
 
     `order` must break every tie within a key, and `bucket` must never decrease along `order`
     (a truncation of the leading order column does).  Rows with a null `key` are one group, as in
-    a window partition.
+    a window partition.  Large inputs name the number of `tasks` that the slices are dealt out to, which
+    otherwise follows the session's settings.
     """
     names = list(values)
-    staged = df.withColumn("_bucket", bucket)
+    # Nulls inside a struct are equal, so slices can be joined by plain equality.
+    staged = df.withColumn("_slice", F.struct(F.col(key).alias("key"), bucket.alias("bucket")))
     for name, value in values.items():
         staged = staged.withColumn(f"_v_{name}", F.coalesce(value.cast("bigint"), F.lit(0)))
 
+    def dealt(rows: DataFrame, by: str) -> DataFrame:
+        return rows.repartition(tasks, by) if tasks else rows
+
+    staged = dealt(staged, "_slice")
+    slice_totals = staged.groupBy("_slice").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     in_slice = (
-        Window.partitionBy(key, "_bucket")
+        Window.partitionBy("_slice")
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     for name in names:
         staged = staged.withColumn(f"_in_{name}", F.coalesce(F.sum(f"_v_{name}").over(in_slice), F.lit(0)))
 
-    slice_totals = staged.groupBy(key, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     before_slice = (
-        Window.partitionBy(key)
+        Window.partitionBy("_key")
         .orderBy(F.col("_bucket").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = slice_totals.select(
-        F.col(key).alias("_key"),
-        F.col("_bucket").alias("_slice"),
-        *[F.coalesce(F.sum(f"_t_{n}").over(before_slice), F.lit(0)).alias(f"_off_{n}") for n in names],
+    offsets = dealt(slice_totals.select("*", F.col("_slice.key").alias("_key"), F.col("_slice.bucket").alias("_bucket")), "_key").select(
+        "_slice", *[F.coalesce(F.sum(f"_t_{n}").over(before_slice), F.lit(0)).alias(f"_off_{n}") for n in names]
     )
 
-    joined = staged.join(
-        offsets,
-        F.col(key).eqNullSafe(F.col("_key")) & F.col("_bucket").eqNullSafe(F.col("_slice")),
-        "inner",
-    )
-    out = joined
+    out = staged.join(dealt(offsets, "_slice"), "_slice", "inner")
     for name in names:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_in_{name}"))
-    helpers = ["_bucket", "_key", "_slice"] + [f"_{p}_{n}" for n in names for p in ("v", "in", "off")]
-    return out.drop(*helpers)
+    return out.drop("_slice", *[f"_{p}_{n}" for n in names for p in ("v", "in", "off")])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salonspark.operators import joins
 from salonspark.operators.running import earlier_sums
+from salonspark.plans.models import claim_features
 from salonspark.sources.parquet import read_tables
 
 
@@ -61,3 +64,20 @@ def test_sliced_sums_equal_plain_window_on_odd_claims(spark, odd):
     want = _plain_window(claims, "client_id", order, values)
     assert got.count() == claims.count()
     assert _rows(got) == _rows(want)
+
+
+def test_sliced_sums_dealt_over_named_tasks(spark):
+    """The rows of a large input go to as many tasks as are named, with the same sums."""
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 600)
+    df = spark.range(3_000).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 7 % 3).alias("k"), at.alias("at"))
+    values = {"earlier_rows": F.lit(1)}
+    got = earlier_sums(df, "k", F.date_trunc("hour", "at"), ["at", "id"], values, tasks=23)
+    assert _rows(got) == _rows(_plain_window(df, "k", ["at", "id"], values))
+    assert got.rdd.getNumPartitions() == 23
+
+
+def test_client_history_of_requests_is_dealt_by_the_size_of_the_sessions(spark, odd, monkeypatch):
+    t = read_tables(spark, odd)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", -(-t.sessions.count() // 29))
+    plan = claim_features(t)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(_slice#\w+, 29\), REPARTITION_BY_NUM", plan)) >= 2
