@@ -127,20 +127,21 @@ EXAMPLE_PAIRS = frozenset(pair for text in EXAMPLES for pair in example_pairs(te
 MOST_PAIRS = max(len(example_pairs(text)) for text in EXAMPLES)
 
 
-@F.pandas_udf("terms array<string>, n_pairs int")
-def _judged_by(joined: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in joined:
-        words = text.split(" ")
-        pairs = set(map(" ".join, pairwise(words)))
-        rows.append((sorted(EXAMPLE_WORDS.intersection(words) | (EXAMPLE_PAIRS & pairs)), min(len(pairs), MOST_PAIRS)))
-    return pd.DataFrame(rows, columns=["terms", "n_pairs"])
-
-
 def evidence(words: Column) -> Column:
     """What a paragraph's family is judged by: `terms`, its words and word pairs that examples have too, in order, and
     `n_pairs`, the number of its different word pairs, up to that of the longest notice."""
-    return _judged_by(F.concat_ws(" ", words))
+
+    # Made here, as Spark reads the result type with the running session.
+    @F.pandas_udf("terms array<string>, n_pairs int")
+    def judged_by(joined: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in joined:
+            words = text.split(" ")
+            pairs = set(map(" ".join, pairwise(words)))
+            rows.append((sorted(EXAMPLE_WORDS.intersection(words) | (EXAMPLE_PAIRS & pairs)), min(len(pairs), MOST_PAIRS)))
+        return pd.DataFrame(rows, columns=["terms", "n_pairs"])
+
+    return judged_by(F.concat_ws(" ", words))
 
 
 def notice_pairs() -> Column:
