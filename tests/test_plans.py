@@ -50,6 +50,17 @@ def test_client_reports_take_more_tasks_as_the_history_grows(spark, tiny, monkey
         assert sorted(len(d.split(", ")) for d in dealt) == [1, 1, keys]
 
 
+def test_month_and_day_reports_take_more_tasks_as_the_history_grows(spark, tiny, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    t = read_tables(spark, tiny)
+    dealt = rf"partitioning\(.*?, {-(-t.sessions.count() // 50)}\), REPARTITION_BY_NUM"
+    assert len(re.findall(dealt, plan(monthly.monthly_base(t)))) == 1
+    assert len(re.findall(dealt, plan(daily.daily_total_revenue(t)))) == 1
+    assert len(re.findall(dealt, plan(rankings.name_month_stats(t)))) == 4
+    assert len(re.findall(dealt, plan(summary.month_totals_with_label(t)))) == 1
+    assert re.search(rf"range{dealt}", plan(daily.daily_client_revenue(t)))
+
+
 def test_followers_are_counted_without_lists_of_all_habits(spark, tiny):
     assert "habits" not in plan(sequences.service_sequences(read_tables(spark, tiny)))
 
