@@ -40,7 +40,7 @@ def earlier_sums(
     """
     names = list(values)
     # Nulls inside a struct are equal, so slices can be joined by plain equality.
-    staged = df.withColumn("_slice", F.struct(F.col(key).alias("key"), bucket.alias("bucket")))
+    staged = df.withColumn("_bucket", bucket).withColumn("_slice", F.struct(F.col(key).alias("key"), F.col("_bucket").alias("bucket")))
     for name, value in values.items():
         staged = staged.withColumn(f"_v_{name}", F.coalesce(value.cast("bigint"), F.lit(0)))
 
@@ -50,7 +50,7 @@ def earlier_sums(
     staged = dealt(staged, "_slice")
     slice_totals = staged.groupBy("_slice").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     in_slice = (
-        Window.partitionBy("_slice")
+        Window.partitionBy("_slice", "_bucket")
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -69,4 +69,4 @@ def earlier_sums(
     out = staged.join(dealt(offsets, "_slice"), "_slice", "inner")
     for name in names:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_in_{name}"))
-    return out.drop("_slice", *[f"_{p}_{n}" for n in names for p in ("v", "in", "off")])
+    return out.drop("_slice", "_bucket", *[f"_{p}_{n}" for n in names for p in ("v", "in", "off")])
