@@ -8,7 +8,7 @@ Two patterns are used:
   table.  Both writes replace exactly what the batch id owns, so a batch replayed after a crash
   never counts twice; the streaming checkpoint makes every batch run at least once.
 * Reports Spark can keep in its own state run as stateful streaming queries: hourly entries
-  (watermarked windows, append mode, exact distinct sessions through chained aggregations) and
+  (watermarked windows, append mode, exact distinct sessions through a set for each hour) and
   claim outcomes (global de-duplication of claim ids, then counts).
 """
 
@@ -148,9 +148,9 @@ def _listed_prices(procedures: DataFrame) -> DataFrame:
 def hourly_entries(rows: DataFrame, procedures: DataFrame, delay: str | None) -> DataFrame:
     """Entries, distinct session ids and revenue per wall-clock hour of recorded_at.
 
-    Works on a stream (with a watermark `delay`) or on a table (`delay=None`).  Rows are first
-    grouped by (hour, session_id) and then by hour, which gives an exact distinct count that a
-    streaming query can keep in state.
+    Works on a stream (with a watermark `delay`) or on a table (`delay=None`).  An hour is one row of a
+    streaming query's state, with the set of its session ids, which counts them exactly and takes less
+    than a row of state for each session.
     """
     priced = rows.select("session_id", "procedure_id", "recorded_at").join(
         _listed_prices(procedures), "procedure_id", "left"
@@ -158,17 +158,14 @@ def hourly_entries(rows: DataFrame, procedures: DataFrame, delay: str | None) ->
     timed = priced.withColumn("event_time", wall_clock_instant("recorded_at"))
     if delay is not None:
         timed = timed.withWatermark("event_time", delay)
-    per_session = timed.groupBy(F.window("event_time", "1 hour").alias("hour"), "session_id").agg(
-        F.count(F.lit(1)).alias("entries"), F.sum("listed_price").alias("revenue")
-    )
-    per_hour = per_session.groupBy("hour").agg(
-        F.sum("entries").alias("entries"),
-        F.count("session_id").alias("sessions"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+    per_hour = timed.groupBy(F.window("event_time", "1 hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.size(F.collect_set("session_id")).cast("bigint").alias("sessions"),
+        F.coalesce(F.sum("listed_price"), F.lit(0)).alias("revenue"),
     )
     return per_hour.select(
         instant_wall_clock(F.col("hour.start")).alias("window_start"),
-        F.col("entries").cast("bigint").alias("entries"),
+        "entries",
         "sessions",
         F.col("revenue").cast("double").alias("revenue"),
     )

@@ -58,6 +58,16 @@ def test_hourly_entries_with_flush_equal_batch_counts(spark, tiny, scratch_dir):
     assert result.agg(F.sum("entries")).first()[0] == t.sessions.count()
 
 
+def test_hourly_entries_keep_one_row_of_state_for_an_hour(spark, tiny, scratch_dir):
+    at = F.timestamp_seconds(F.lit(1_700_002_800) + F.col("id") * 60).cast("timestamp_ntz")
+    rows = spark.range(600).select((F.col("id") % 500).alias("session_id"), F.lit(1).cast("bigint").alias("procedure_id"), at.alias("recorded_at"))
+    rows.write.parquet(f"{scratch_dir}/landing")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 100).parquet(f"{scratch_dir}/landing")
+    prices = read_tables(spark, tiny, with_claims=False).procedures
+    query = streams.stream_hourly_entries(stream, prices, f"{scratch_dir}/closed", f"{scratch_dir}/ck")
+    assert [state.numRowsUpdated for state in query.recentProgress[0].stateOperators] == [10]
+
+
 def test_claim_outcomes_count_copies_once_across_batches(spark, tiny, scratch_dir):
     claims = spark.read.parquet(f"{tiny}/claims.parquet")
     landing = f"{scratch_dir}/landing"
